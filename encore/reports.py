@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import churn, customers, geography, loads, products, quality
 from encore.session import work_dir
+from encore.streaming import ingest
 from encore.sources.tables import load_store, read_table
 
 
@@ -329,3 +330,40 @@ def album_release_year_migration(spark: SparkSession, root: str) -> DataFrame:
     return loads.migrate_album_release_year(
         spark, job_folder(spark, "album_release_year_migration", root), initial=read_table(spark, root, "album")
     )
+
+
+# streaming (process every delivery available, then read the stored result)
+
+
+def _stream_job(spark: SparkSession, root: str, job: str, stream: DataFrame, step, table: str, schema) -> DataFrame:
+    state = job_folder(spark, job, root)
+    store = ingest.run_to_end(stream, state, f"{state}/_checkpoint", step)
+    return store.read_or(table, spark.createDataFrame([], schema))
+
+
+def streaming_invoice_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Keep the stored current-invoice table up to date from the invoice stream."""
+    stream = ingest.file_stream(spark, root, "invoice", "invoice.parquet")
+    return _stream_job(spark, root, "streaming_invoice_ingest", stream, ingest.invoice_ingest_step, "invoice",
+                       read_table(spark, root, "invoice").schema)
+
+
+def streaming_country_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue and invoices per billing country, kept from the invoice stream."""
+    stream = ingest.file_stream(spark, root, "invoice", "invoice.parquet")
+    return _stream_job(spark, root, "streaming_country_daily_revenue", stream, ingest.country_daily_revenue_step,
+                       "daily_revenue", "billing_country string, day date, revenue decimal(38,2), invoices bigint")
+
+
+def streaming_track_hourly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Units and lines per track and hour of sale, joining the line and invoice streams."""
+    stream = ingest.sales_event_stream(spark, root, "invoice.parquet", "invoice_line.parquet")
+    return _stream_job(spark, root, "streaming_track_hourly_sales", stream, ingest.track_hourly_sales_step,
+                       "hourly_sales", "track_id bigint, hour timestamp_ntz, units bigint, lines bigint")
+
+
+def streaming_customer_recency(spark: SparkSession, root: str) -> DataFrame:
+    """First and last purchase time and invoice count per customer, kept from the invoice stream."""
+    stream = ingest.file_stream(spark, root, "invoice", "invoice.parquet")
+    return _stream_job(spark, root, "streaming_customer_recency", stream, ingest.customer_recency_step, "recency",
+                       "customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, invoices bigint")
