@@ -15,7 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import churn, customers, geography, loads, products, quality
+from encore.operators import churn, customers, estimates, geography, hierarchy, loads, products, quality
 from encore.session import work_dir
 from encore.streaming import ingest
 from encore.sources.tables import load_store, read_table
@@ -367,3 +367,34 @@ def streaming_customer_recency(spark: SparkSession, root: str) -> DataFrame:
     stream = ingest.file_stream(spark, root, "invoice", "invoice.parquet")
     return _stream_job(spark, root, "streaming_customer_recency", stream, ingest.customer_recency_step, "recency",
                        "customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, invoices bigint")
+
+
+# estimates
+
+
+def approx_distinct_buyers_per_track(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct buying customers per sold track."""
+    return estimates.approx_distinct_buyers_per_track(load_store(spark, root))
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile invoice total per billing country."""
+    return estimates.approx_order_value_quantiles(load_store(spark, root))
+
+
+def approx_top_tracks(spark: SparkSession, root: str) -> DataFrame:
+    """The hundred tracks with the most units sold."""
+    return estimates.approx_top_tracks(load_store(spark, root))
+
+
+# staff hierarchy
+
+
+def employee_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Managers above every employee, the top employee and the depth."""
+    return hierarchy.employee_reporting_chain(load_store(spark, root))
+
+
+def manager_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Own and team revenue of every employee through the reporting tree."""
+    return hierarchy.manager_revenue_rollup(load_store(spark, root))
