@@ -16,6 +16,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from encore.operators import churn, customers, estimates, geography, hierarchy, loads, products, quality
+from encore.models import churn as churn_model
+from encore.models import recommend, segments, value
 from encore.session import work_dir
 from encore.streaming import ingest
 from encore.sources.tables import load_store, read_table
@@ -398,3 +400,26 @@ def employee_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
 def manager_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Own and team revenue of every employee through the reporting tree."""
     return hierarchy.manager_revenue_rollup(load_store(spark, root))
+
+
+# learned jobs (Spark ML)
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of no purchase in the next 180 days for every recent buyer."""
+    return churn_model.churn_prediction(load_store(spark, root))
+
+
+def lifetime_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast spend over the coming year for every customer who has bought."""
+    return value.lifetime_value_forecast(load_store(spark, root))
+
+
+def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten unbought tracks per buying customer from implicit-feedback ALS."""
+    return recommend.track_recommendations(load_store(spark, root))
+
+
+def customer_segment_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """K-means segments of buying customers by location, spending and genre mix."""
+    return segments.customer_segment_clusters(load_store(spark, root))
