@@ -15,7 +15,7 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import churn, customers, estimates, geography, hierarchy, loads, products, quality
+from encore.operators import churn, customers, estimates, geography, hierarchy, loads, products, quality, refresh
 from encore.models import churn as churn_model
 from encore.models import recommend, segments, value
 from encore.session import work_dir
@@ -423,3 +423,11 @@ def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
 def customer_segment_clusters(spark: SparkSession, root: str) -> DataFrame:
     """K-means segments of buying customers by location, spending and genre mix."""
     return segments.customer_segment_clusters(load_store(spark, root))
+
+
+# the full refresh
+
+
+def store_report_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Load, clean and deduplicate once, then write every report as of today."""
+    return refresh.refresh_reports(spark, root, job_folder(spark, "store_report_refresh", root))
