@@ -307,6 +307,72 @@ def co_purchase_pairs(store: Store, min_invoices: int = 2) -> DataFrame:
     )
 
 
+def _line_revenue():
+    return F.coalesce(F.col("unit_price") * F.col("quantity"), F.lit(0))
+
+
+def top_artists_by_country(store: Store, n: int = 5) -> DataFrame:
+    """Best-selling artists (by id) per customer country by line revenue, ties at the cut-off kept.
+
+    Line revenue is unit_price x quantity (0 when either is missing); only
+    lines whose customer, track, album and artist exist count.  Lines are
+    rolled up per (customer, track) before the catalogue join and per
+    (customer, artist) before the customer join.
+    """
+    from encore.plans.sales import existing_customer_invoices
+
+    per_track = (
+        store.lines()
+        .join(existing_customer_invoices(store), "invoice_id")
+        .groupBy("customer_id", "track_id")
+        .agg(F.sum(_line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
+    )
+    artists = catalogue(store, genre=None).select("track_id", "artist_id", "artist_name")
+    per_artist = (
+        per_track.join(artists, "track_id")
+        .groupBy("customer_id", "artist_id", "artist_name")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
+    )
+    per_country = (
+        per_artist.join(store.customer.select("customer_id", "country"), "customer_id")
+        .groupBy("country", "artist_id", "artist_name")
+        .agg(money(F.sum("revenue")).alias("revenue"), F.sum("units").cast("bigint").alias("units"))
+    )
+    in_country = Window.partitionBy("country").orderBy(F.col("revenue").desc())
+    return (
+        per_country.withColumn("rank", F.rank().over(in_country).cast("bigint"))
+        .where(F.col("rank") <= n)
+        .orderBy(F.col("country").asc(), "rank", "artist_id")
+    )
+
+
+def genre_revenue_by_year(store: Store) -> DataFrame:
+    """Line revenue and units per genre and calendar year (missing genre is its own group)."""
+    dated = store.invoices().where(F.col("invoice_date").isNotNull()).select(
+        "invoice_id", F.year("invoice_date").alias("year")
+    )
+    per_track = (
+        store.lines()
+        .join(dated, "invoice_id")
+        .groupBy("track_id", "year")
+        .agg(
+            F.sum(F.col("unit_price") * F.col("quantity")).alias("revenue"),
+            F.sum("quantity").alias("units"),
+        )
+    )
+    genres = catalogue(store, artist=None, genre="left").select("track_id", F.col("genre_name").alias("genre"))
+    return (
+        per_track.join(genres, "track_id", "left")
+        .groupBy("genre", "year")
+        .agg(
+            money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("revenue"),
+            F.sum("units").cast("bigint").alias("units"),
+        )
+        .select("genre", F.col("year").cast("int").alias("year"), "revenue", "units")
+        .orderBy("genre", "year")
+    )
+
+
 # Reference SQL (DuckDB) stating what each report returns with default
 # parameters; the tests run it over the same tables and compare.
 _CUR = CURRENT_INVOICES_SQL
@@ -422,3 +488,24 @@ WITH b AS (SELECT DISTINCT l.invoice_id, l.track_id FROM invoice_line l
 SELECT x.track_id AS track_a, y.track_id AS track_b, count(*) AS invoices
 FROM b x JOIN b y ON x.invoice_id = y.invoice_id AND x.track_id < y.track_id
 GROUP BY 1, 2 HAVING count(*) >= 2"""
+
+TOP_ARTISTS_BY_COUNTRY_SQL = f"""
+WITH {_CUR}, {_LINES},
+a AS (SELECT c.country, ar.artist_id, ar.name AS artist_name,
+             CAST(sum(coalesce(l.unit_price * l.quantity, 0)) AS DECIMAL(38,2)) AS revenue,
+             CAST(sum(l.quantity) AS BIGINT) AS units
+      FROM lines l JOIN cur i ON i.invoice_id = l.invoice_id
+      JOIN store_customer c ON c.customer_id = i.customer_id
+      JOIN track t ON t.track_id = l.track_id JOIN album al ON al.album_id = t.album_id
+      JOIN artist ar ON ar.artist_id = al.artist_id GROUP BY 1, 2, 3),
+r AS (SELECT *, rank() OVER (PARTITION BY country ORDER BY revenue DESC) AS rank FROM a)
+SELECT * FROM r WHERE rank <= 5"""
+
+GENRE_REVENUE_BY_YEAR_SQL = f"""
+WITH {_CUR}, {_LINES}
+SELECT g.name AS genre, CAST(year(i.invoice_date) AS INTEGER) AS year,
+       CAST(coalesce(sum(l.unit_price * l.quantity), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(l.quantity) AS BIGINT) AS units
+FROM lines l JOIN cur i ON i.invoice_id = l.invoice_id
+LEFT JOIN track t ON t.track_id = l.track_id LEFT JOIN genre g ON g.genre_id = t.genre_id
+WHERE i.invoice_date IS NOT NULL GROUP BY 1, 2"""

@@ -57,6 +57,8 @@ REPORTS: dict[str, Report] = {
     "unsold_tracks": lambda s, d: products.unsold_tracks(s),
     "media_type_sales": lambda s, d: products.media_type_sales(s),
     "co_purchase_pairs": lambda s, d: products.co_purchase_pairs(s),
+    "top_artists_by_country": lambda s, d: products.top_artists_by_country(s),
+    "genre_revenue_by_year": lambda s, d: products.genre_revenue_by_year(s),
     "customer_sales_totals": lambda s, d: customers.customer_sales_totals(s),
     "yearly_purchase_frequency": lambda s, d: customers.yearly_purchase_frequency(s),
     "average_order_value": lambda s, d: customers.average_order_value(s),

@@ -41,13 +41,12 @@ def current_invoices(invoice: DataFrame) -> DataFrame:
 def unique_lines(invoice_line: DataFrame) -> DataFrame:
     """Each delivered invoice_line_id once, clustered by invoice_id.
 
-    Copies of a line are identical, so they share their invoice_id; clustering
-    on invoice_id first and dropping duplicates of (invoice_id,
-    invoice_line_id) inside each partition needs no second exchange.
+    Copies of a line are identical, so they share their invoice_id, and a
+    distinct over whole rows keeps exactly one row per invoice_line_id.
+    Clustering on invoice_id first lets the distinct run inside each
+    partition without a second exchange.
     """
-    return invoice_line.repartition("invoice_id").dropDuplicates(
-        ["invoice_id", "invoice_line_id"]
-    )
+    return invoice_line.repartition("invoice_id").distinct()
 
 
 # Reference SQL (DuckDB) for the two deduplicated views, used as CTEs by the

@@ -121,6 +121,16 @@ def allocated_track_sales(spark: SparkSession, root: str) -> DataFrame:
     return products.allocated_track_sales(load_store(spark, root))
 
 
+def top_artists_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Best-selling artists per customer country by line revenue, ties kept."""
+    return products.top_artists_by_country(load_store(spark, root))
+
+
+def genre_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Line revenue and units per genre and calendar year."""
+    return products.genre_revenue_by_year(load_store(spark, root))
+
+
 def unsold_tracks(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue tracks that appear on no line of any invoice."""
     return products.unsold_tracks(load_store(spark, root))

@@ -17,6 +17,8 @@ CASES = {
     "unsold_tracks": (p.unsold_tracks, p.UNSOLD_TRACKS_SQL),
     "media_type_sales": (p.media_type_sales, p.MEDIA_TYPE_SALES_SQL),
     "co_purchase_pairs": (p.co_purchase_pairs, p.CO_PURCHASE_PAIRS_SQL),
+    "top_artists_by_country": (p.top_artists_by_country, p.TOP_ARTISTS_BY_COUNTRY_SQL),
+    "genre_revenue_by_year": (p.genre_revenue_by_year, p.GENRE_REVENUE_BY_YEAR_SQL),
 }
 
 
