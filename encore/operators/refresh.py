@@ -111,9 +111,8 @@ def refresh_reports(spark: SparkSession, source_root: str, target_root: str,
     frames = {name: audit(raw) for name, audit in RAW_AUDITS.items()}
     frames.update({name: report(clean, day) for name, report in REPORTS.items()})
     out = SnapshotStore(spark, f"{target_root}/reports")
-    out.commit(frames)
-    # Row counts come from the Parquet footers of the committed tables.
-    counts = [(name, out.read(name).count()) for name in frames]
+    _, rows = out.commit_counted(frames)
+    counts = [(name, rows[name]) for name in frames]
     return spark.createDataFrame(counts, "report string, rows bigint").withColumn(
         "refreshed_for", F.lit(day).cast("date") if day else F.current_date()
     )

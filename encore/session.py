@@ -36,14 +36,15 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for intermediate tables and streaming checkpoints.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster names it.  Only when
-    the setting is missing (a local run or a test) a fresh private folder is
-    made and recorded in the session, so later calls agree.
+    Taken from ``spark.checkpoint.dir`` as the cluster names it.  That
+    setting is fixed when the session starts, so when it is missing (a bare
+    local run) a fresh private folder is made once and remembered in the
+    session as ``encore.work.dir``; Spark's RDD checkpoints go there too.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("encore.work.dir", None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="encore-work-")
-        spark.conf.set("spark.checkpoint.dir", configured)
+        spark.conf.set("encore.work.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

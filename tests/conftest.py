@@ -6,11 +6,10 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
-from encore.session import local_session
+from encore.session import local_session, work_dir
 from encore.sources import load_store
 
 
@@ -22,8 +21,7 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=8, shuffle_partitions=8, app="encore-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="encore-test-"))
+    work_dir(s)
     yield s
 
 
