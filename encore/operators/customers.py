@@ -17,8 +17,9 @@ from encore.functions import day, full_name, money, percent_half_up, ratio_half_
 from encore.functions.dates import month_start
 from encore.functions.numeric import sql_percent_half_up, sql_ratio_half_up
 from encore.plans.dedup import CURRENT_INVOICES_SQL, UNIQUE_LINES_SQL
-from encore.plans.ranking import global_rank
+from encore.plans.ranking import value_ranks
 from encore.plans.sales import catalogue, existing_customer_invoices
+from encore.session import work_dir
 from encore.sources.tables import Store
 
 
@@ -313,13 +314,24 @@ def customer_rfm_segments(store: Store, as_of: dt.date | str | None = None) -> D
             "monetary",
         )
     )
+    # The per-customer table feeds three rankings and the final join:
+    # materialise it once in the shared work folder.
+    work_dir(store.invoice.sparkSession)
+    base = base.checkpoint()
     # Larger recency is worse; smaller frequency or spend is worse.  A rank
     # with the worse values first counts exactly the strictly worse rows.
-    ranked = global_rank(base, "recency_days", "_wr", descending=True)
-    ranked = global_rank(ranked, "frequency", "_wf", descending=False)
-    ranked = global_rank(ranked, "monetary", "_wm", descending=False)
+    # Each measure is ranked over its own distinct values and joined back,
+    # so the per-customer table is read once per measure, never nested.
+    scored = base
+    for measure, w, worse_is_larger in (
+        ("recency_days", "_wr", True),
+        ("frequency", "_wf", False),
+        ("monetary", "_wm", False),
+    ):
+        ranks = value_ranks(base, measure, w, descending=worse_is_larger).withColumnRenamed("_value", f"_v{w}")
+        scored = scored.join(ranks, scored[measure].eqNullSafe(ranks[f"_v{w}"])).drop(f"_v{w}")
     n = base.agg(F.count(F.lit(1)).alias("_N"))
-    scored = ranked.crossJoin(F.broadcast(n))
+    scored = scored.crossJoin(F.broadcast(n))
 
     def score(w: str) -> Column:
         return (F.lit(1) + F.call_function("div", (F.col(w) - 1) * 5, F.col("_N"))).cast("int")

@@ -70,7 +70,7 @@ def global_row_number(
     )
 
 
-def global_rank(
+def value_ranks(
     df: DataFrame,
     value: str,
     name: str,
@@ -78,12 +78,13 @@ def global_rank(
     descending: bool = True,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = the rank of ``value`` over all rows (NULL ranks last).
+    """(``_value``, ``name``): the rank of every distinct ``value`` of ``df``.
 
     ``dense=False`` gives ``1 + rows with a better value`` (gaps after ties);
-    ``dense=True`` gives ``1 + distinct better values``.  The ranking runs
-    over the distinct values with their row counts, so a value shared by many
-    rows is one row in the ranking step and cannot overload a bucket.
+    ``dense=True`` gives ``1 + distinct better values``; NULL ranks last.
+    The ranking runs over the distinct values with their row counts, so a
+    value shared by many rows is one row here and cannot overload a bucket,
+    and ``df`` is read once.
     """
     spark = df.sparkSession
     values = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
@@ -96,8 +97,19 @@ def global_rank(
         rank = F.row_number().over(within) + F.col("_before_values")
     else:
         rank = F.coalesce(F.sum("_rows").over(earlier_in_bucket), F.lit(0)) + F.col("_before_rows") + 1
-    ranked = (
-        b.join(F.broadcast(offsets), _BUCKET)
-        .select(F.col(value).alias("_value"), rank.cast("bigint").alias(name))
+    return b.join(F.broadcast(offsets), _BUCKET).select(
+        F.col(value).alias("_value"), rank.cast("bigint").alias(name)
     )
+
+
+def global_rank(
+    df: DataFrame,
+    value: str,
+    name: str,
+    dense: bool = False,
+    descending: bool = True,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add ``name`` = the rank of ``value`` over all rows of ``df`` (see :func:`value_ranks`)."""
+    ranked = value_ranks(df, value, name, dense=dense, descending=descending, buckets=buckets)
     return df.join(ranked, df[value].eqNullSafe(ranked["_value"])).drop("_value")
