@@ -200,14 +200,8 @@ def top_album_recommendations(store: Store, country: str = "USA", n: int = 3) ->
     )
 
 
-def allocated_track_sales(store: Store, country: str | None = "USA") -> DataFrame:
-    """Sales per track with each invoice total split over its lines by quantity.
-
-    Unlike the per-line measure, the allocations of an invoice add up to its
-    total.  NULL quantity counts as 0; an invoice whose quantities add up to
-    0, or whose total is NULL, allocates nothing.  ``country=None`` takes
-    every current invoice.
-    """
+def _allocated_per_track(store: Store, country: str | None) -> DataFrame:
+    """track_id, units and allocated_sales, each invoice total split over its lines by quantity."""
     invoices = store.invoices().where(F.col("total").isNotNull())
     if country is not None:
         invoices = invoices.where(F.col("billing_country") == F.lit(country))
@@ -222,15 +216,57 @@ def allocated_track_sales(store: Store, country: str | None = "USA") -> DataFram
         .where(F.col("_units") != 0)
         .withColumn("share", F.col("total").cast("double") * F.col("q") / F.col("_units"))
     )
-    per_track = shares.groupBy("track_id").agg(
+    return shares.groupBy("track_id").agg(
         F.sum("q").cast("bigint").alias("units"), F.sum("share").alias("allocated_sales")
     )
+
+
+def allocated_track_sales(store: Store, country: str | None = "USA") -> DataFrame:
+    """Sales per track with each invoice total split over its lines by quantity.
+
+    Unlike the per-line measure, the allocations of an invoice add up to its
+    total.  NULL quantity counts as 0; an invoice whose quantities add up to
+    0, or whose total is NULL, allocates nothing.  ``country=None`` takes
+    every current invoice.
+    """
+    per_track = _allocated_per_track(store, country)
     names = store.track.select("track_id", F.col("name").alias("track_name"))
     return per_track.join(names, "track_id", "left").select(
         "track_id", "track_name", "units", "allocated_sales"
     ).orderBy(F.col("allocated_sales").desc())
 
 
+def artist_revenue_allocated(store: Store, country: str | None = None) -> DataFrame:
+    """Revenue per artist with each invoice total split over its lines by quantity.
+
+    The allocation is the one of :func:`allocated_track_sales`, so the
+    artists' revenue adds up to the revenue of the invoices.  Lines whose
+    track, album or artist is missing from the catalogue fall in one row with
+    NULL artist, so nothing is lost from the sum.  ``revenue_share`` is the
+    artist's percentage of all allocated revenue.  Allocations are rolled up
+    per track before the catalogue join, so the join sees one row per track.
+    """
+    per_track = _allocated_per_track(store, country)
+    artists = catalogue(store, artist="inner", genre=None).select("track_id", "artist_id", "artist_name")
+    per_artist = (
+        per_track.join(artists, "track_id", "left")
+        .groupBy("artist_id", "artist_name")
+        .agg(
+            F.count(F.lit(1)).alias("tracks_sold"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum("allocated_sales").alias("allocated_revenue"),
+        )
+    )
+    # A global aggregate is exactly one row, so broadcasting it is safe.
+    total = per_artist.agg(F.sum("allocated_revenue").alias("_all"))
+    return (
+        per_artist.crossJoin(F.broadcast(total))
+        .withColumn("revenue_share", F.when(F.col("_all") != 0, F.col("allocated_revenue") * 100.0 / F.col("_all")))
+        .select("artist_id", "artist_name", "tracks_sold", "units", "allocated_revenue", "revenue_share")
+        .orderBy(F.col("allocated_revenue").desc(), F.col("artist_id").asc_nulls_last())
+    )
+
+
 def unsold_tracks(store: Store) -> DataFrame:
     """Catalogue tracks that appear on no line of any invoice.
 
@@ -467,6 +503,24 @@ p AS (SELECT track_id, CAST(sum(q) AS BIGINT) AS units,
 SELECT p.track_id, t.name AS track_name, p.units, p.allocated_sales
 FROM p LEFT JOIN track t ON t.track_id = p.track_id"""
 
+ARTIST_REVENUE_ALLOCATED_SQL = f"""
+WITH {_CUR}, {_LINES},
+l2 AS (SELECT l.track_id, coalesce(l.quantity, 0) AS q, i.total,
+              sum(coalesce(l.quantity, 0)) OVER (PARTITION BY l.invoice_id) AS units
+       FROM lines l JOIN cur i ON i.invoice_id = l.invoice_id
+       WHERE i.total IS NOT NULL),
+p AS (SELECT track_id, sum(q) AS units, sum(CAST(total AS DOUBLE) * q / units) AS allocated_sales
+      FROM l2 WHERE units <> 0 GROUP BY track_id),
+c AS (SELECT t.track_id, ar.artist_id, ar.name AS artist_name FROM track t
+      JOIN album al ON al.album_id = t.album_id JOIN artist ar ON ar.artist_id = al.artist_id),
+a AS (SELECT c.artist_id, c.artist_name, count(*) AS tracks_sold, CAST(sum(p.units) AS BIGINT) AS units,
+             sum(p.allocated_sales) AS allocated_revenue
+      FROM p LEFT JOIN c ON c.track_id = p.track_id GROUP BY 1, 2)
+SELECT artist_id, artist_name, tracks_sold, units, allocated_revenue,
+       CASE WHEN sum(allocated_revenue) OVER () <> 0
+            THEN allocated_revenue * 100.0 / sum(allocated_revenue) OVER () END AS revenue_share
+FROM a"""
+
 UNSOLD_TRACKS_SQL = """
 SELECT track_id, name, album_id, genre_id, unit_price FROM track t
 WHERE NOT EXISTS (SELECT 1 FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id

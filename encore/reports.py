@@ -121,6 +121,11 @@ def allocated_track_sales(spark: SparkSession, root: str) -> DataFrame:
     return products.allocated_track_sales(load_store(spark, root))
 
 
+def artist_revenue_allocated(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per artist with each invoice total split over its lines by quantity."""
+    return products.artist_revenue_allocated(load_store(spark, root))
+
+
 def top_artists_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Best-selling artists per customer country by line revenue, ties kept."""
     return products.top_artists_by_country(load_store(spark, root))
@@ -237,6 +242,11 @@ def regional_churn(spark: SparkSession, root: str) -> DataFrame:
     return churn.regional_churn(load_store(spark, root))
 
 
+def customer_return_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer country: the days between a customer's consecutive purchase days."""
+    return churn.customer_return_interval(load_store(spark, root))
+
+
 def churn_risk_ranking(spark: SparkSession, root: str) -> DataFrame:
     """:func:`regional_churn` ordered from the riskiest country down."""
     return churn.churn_risk_ranking(load_store(spark, root))
