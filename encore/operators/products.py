@@ -236,21 +236,16 @@ def allocated_track_sales(store: Store, country: str | None = "USA") -> DataFram
     ).orderBy(F.col("allocated_sales").desc())
 
 
-def artist_revenue_allocated(store: Store, country: str | None = None) -> DataFrame:
-    """Revenue per artist with each invoice total split over its lines by quantity.
+def _allocated_revenue_by(store: Store, country: str | None, link: DataFrame, keys: list[str]) -> DataFrame:
+    """Quantity-split revenue rolled up per track, then per ``keys`` of the catalogue ``link``.
 
-    The allocation is the one of :func:`allocated_track_sales`, so the
-    artists' revenue adds up to the revenue of the invoices.  Lines whose
-    track, album or artist is missing from the catalogue fall in one row with
-    NULL artist, so nothing is lost from the sum.  ``revenue_share`` is the
-    artist's percentage of all allocated revenue.  Allocations are rolled up
-    per track before the catalogue join, so the join sees one row per track.
+    ``link`` has one row per track_id; tracks it lacks fall in one row with
+    NULL keys, so the groups add up to all allocated revenue.
     """
     per_track = _allocated_per_track(store, country)
-    artists = catalogue(store, artist="inner", genre=None).select("track_id", "artist_id", "artist_name")
-    per_artist = (
-        per_track.join(artists, "track_id", "left")
-        .groupBy("artist_id", "artist_name")
+    grouped = (
+        per_track.join(link, "track_id", "left")
+        .groupBy(*keys)
         .agg(
             F.count(F.lit(1)).alias("tracks_sold"),
             F.sum("units").cast("bigint").alias("units"),
@@ -258,15 +253,40 @@ def artist_revenue_allocated(store: Store, country: str | None = None) -> DataFr
         )
     )
     # A global aggregate is exactly one row, so broadcasting it is safe.
-    total = per_artist.agg(F.sum("allocated_revenue").alias("_all"))
+    total = grouped.agg(F.sum("allocated_revenue").alias("_all"))
     return (
-        per_artist.crossJoin(F.broadcast(total))
+        grouped.crossJoin(F.broadcast(total))
         .withColumn("revenue_share", F.when(F.col("_all") != 0, F.col("allocated_revenue") * 100.0 / F.col("_all")))
-        .select("artist_id", "artist_name", "tracks_sold", "units", "allocated_revenue", "revenue_share")
-        .orderBy(F.col("allocated_revenue").desc(), F.col("artist_id").asc_nulls_last())
+        .select(*keys, "tracks_sold", "units", "allocated_revenue", "revenue_share")
+        .orderBy(F.col("allocated_revenue").desc(), F.col(keys[0]).asc_nulls_last())
     )
 
 
+def artist_revenue_allocated(store: Store, country: str | None = None) -> DataFrame:
+    """Revenue per artist with each invoice total split over its lines by quantity.
+
+    The allocation is the one of :func:`allocated_track_sales`, so the
+    artists' revenue adds up to the revenue of the invoices.  Lines whose
+    track, album or artist is missing from the catalogue fall in one row with
+    NULL artist, so nothing is lost from the sum.  ``revenue_share`` is the
+    artist's percentage of all allocated revenue.  Allocations are rolled up
+    per track before the catalogue join, so the join sees one row per track.
+    """
+    link = catalogue(store, artist="inner", genre=None).select("track_id", "artist_id", "artist_name")
+    return _allocated_revenue_by(store, country, link, ["artist_id", "artist_name"])
+
+
+def genre_revenue_allocated(store: Store, country: str | None = None) -> DataFrame:
+    """Revenue per genre with each invoice total split over its lines by quantity.
+
+    The genre counterpart of :func:`artist_revenue_allocated`: genres add up
+    to the revenue of the invoices, and tracks without a known genre fall in
+    one row with NULL genre.
+    """
+    link = catalogue(store, artist=None, genre="inner").select("track_id", "genre_id", "genre_name")
+    return _allocated_revenue_by(store, country, link, ["genre_id", "genre_name"])
+
+
 def unsold_tracks(store: Store) -> DataFrame:
     """Catalogue tracks that appear on no line of any invoice.
 
@@ -521,6 +541,23 @@ SELECT artist_id, artist_name, tracks_sold, units, allocated_revenue,
             THEN allocated_revenue * 100.0 / sum(allocated_revenue) OVER () END AS revenue_share
 FROM a"""
 
+GENRE_REVENUE_ALLOCATED_SQL = f"""
+WITH {_CUR}, {_LINES},
+l2 AS (SELECT l.track_id, coalesce(l.quantity, 0) AS q, i.total,
+              sum(coalesce(l.quantity, 0)) OVER (PARTITION BY l.invoice_id) AS units
+       FROM lines l JOIN cur i ON i.invoice_id = l.invoice_id
+       WHERE i.total IS NOT NULL),
+p AS (SELECT track_id, sum(q) AS units, sum(CAST(total AS DOUBLE) * q / units) AS allocated_sales
+      FROM l2 WHERE units <> 0 GROUP BY track_id),
+c AS (SELECT t.track_id, g.genre_id, g.name AS genre_name FROM track t JOIN genre g ON g.genre_id = t.genre_id),
+a AS (SELECT c.genre_id, c.genre_name, count(*) AS tracks_sold, CAST(sum(p.units) AS BIGINT) AS units,
+             sum(p.allocated_sales) AS allocated_revenue
+      FROM p LEFT JOIN c ON c.track_id = p.track_id GROUP BY 1, 2)
+SELECT genre_id, genre_name, tracks_sold, units, allocated_revenue,
+       CASE WHEN sum(allocated_revenue) OVER () <> 0
+            THEN allocated_revenue * 100.0 / sum(allocated_revenue) OVER () END AS revenue_share
+FROM a"""
+
 UNSOLD_TRACKS_SQL = """
 SELECT track_id, name, album_id, genre_id, unit_price FROM track t
 WHERE NOT EXISTS (SELECT 1 FROM invoice_line l JOIN invoice i ON i.invoice_id = l.invoice_id

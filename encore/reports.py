@@ -126,6 +126,11 @@ def artist_revenue_allocated(spark: SparkSession, root: str) -> DataFrame:
     return products.artist_revenue_allocated(load_store(spark, root))
 
 
+def genre_revenue_allocated(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per genre with each invoice total split over its lines by quantity."""
+    return products.genre_revenue_allocated(load_store(spark, root))
+
+
 def top_artists_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Best-selling artists per customer country by line revenue, ties kept."""
     return products.top_artists_by_country(load_store(spark, root))
