@@ -1,0 +1,30 @@
+"""Connected components of a graph that is held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """(node, component): the smallest node that each linked node reaches.
+
+    Every round hangs the greater neighbours of each node, then all its lesser
+    ones, on its least neighbour (large-star and small-star), so chains shorten
+    by a factor and each component ends as one star.  Minima are aggregated
+    before they are shuffled, and every round is checkpointed.
+    """
+    edges = links.select(F.greatest(left, right).alias("u"), F.least(left, right).alias("v")).where("u != v").distinct().checkpoint()
+    mark = None
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        least = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(least, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = small.union(least).distinct().checkpoint()
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == mark:
+            break
+        mark = now
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import secrets
+from encore.llm import near_copies, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -32,3 +32,8 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(_listed(F.filter("spans", lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's group of near copies, over four-word shingles, and whether it is the one to keep."""
+    return near_copies.near_copy_groups(_table(spark, root, "documents"), width=4)
