@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import near_copies, secrets
+from encore.llm import licenses, near_copies, quality_rules, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -37,3 +37,32 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Each document's group of near copies, over four-word shingles, and whether it is the one to keep."""
     return near_copies.near_copy_groups(_table(spark, root, "documents"), width=4)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """What the quality rules measure in each document, and whether it is kept."""
+    judged = quality_rules.judge_quality(_table(spark, root, "documents"))
+    shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *[f"measures.{m}" for m in shown], F.col("failed").alias("base_failed"), "kept", "probability")
+
+
+def license_digest(docs: DataFrame) -> DataFrame:
+    """Licence labels of each row, with counts and places of the lasting phrases and the surest detection's weight."""
+    lasting = F.filter("detections", lambda d: d["lasting"])
+    labels = lambda found: F.array_join(F.array_sort(F.array_distinct(F.transform(found, lambda d: d["label"]))), ",")
+    starts = F.transform(lasting, lambda d: d["start"])
+    return licenses.find_licenses(docs).select(
+        "doc_id",
+        F.col("n_words").cast("bigint").alias("n_words"),
+        F.size(lasting).cast("bigint").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(lasting).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: d["weight"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def license_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices of each document."""
+    return license_digest(_table(spark, root, "documents"))
