@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import licenses, near_copies, quality_rules, secrets
+from encore.llm import decontaminate, licenses, near_copies, pieces, quality_model, quality_rules, secrets
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +66,22 @@ def license_digest(docs: DataFrame) -> DataFrame:
 def license_scan(spark: SparkSession, root: str) -> DataFrame:
     """Licence notices of each document."""
     return license_digest(_table(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str, threshold: float = 0.7) -> DataFrame:
+    """A learned quality score for each document; a quarter of the labels is held out by id, to measure it."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = quality_model.fit_quality(docs, _table(spark, root, "labels").where(~held_out))
+    scores = quality_model.score_quality(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    return decontaminate.find_contamination(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of each document, and whether they decode to its text."""
+    return pieces.encode_checked(_table(spark, root, "documents"))

@@ -197,3 +197,14 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     found = known.drop("sketch").join(answers, ["high", "low", "n_shingles"], "left")
     component: Column = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id"))
     return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.col("component_id").isNull()))
+
+
+def drop_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, similarity: float = 0.8) -> DataFrame:
+    """One row of each group of near copies, the one with the smallest id, with all its columns.
+
+    Of repeated rows one stays.  Rows without an id cannot be told apart; they
+    take no part and stay.
+    """
+    named = docs.where(F.col(id_column).isNotNull())
+    copies = near_copy_groups(named, id_column, text_column, width, similarity).where("NOT kept").select(id_column)
+    return named.join(copies, id_column, "left_anti").dropDuplicates([id_column]).select(*docs.columns).union(docs.where(F.col(id_column).isNull()))

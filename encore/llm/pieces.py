@@ -8,7 +8,7 @@ text exactly.
 A text is led by a space, and spaces belong to the word behind them, as in
 SentencePiece vocabularies.  If no piece runs across the start of a word, the
 best segmentation of a text is that of its words one by one; each different
-word of a slice is then segmented once.
+word is then segmented once and remembered.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from encore.llm.slices import SLICE_BYTES, spread, text_slices
 MARKER = "▁"  # how vocabularies write a space
 WORDS = rb"\n| *[^ \n]+| +"
 UNKNOWN_PENALTY = 10.0
+KNOWN_WORDS = 400_000  # beyond these, words met earlier are forgotten
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ def build_trie(pieces: dict[bytes, int]) -> Trie:
         ids[node] = number
     size = 2 * len(children) + 1024
     base, owner, piece = np.zeros(size, np.int32), np.full(size, -1, np.int32), np.full(size, -1, np.int32)
-    used = bytearray(size)
+    used = bytearray(size + 1024)
     used[0] = 1
     first, todo = 1, [(0, 0)]
     while todo:
@@ -65,15 +67,15 @@ def build_trie(pieces: dict[bytes, int]) -> Trie:
         keys = sorted(children[node])
         if not keys:
             continue
-        while used[first]:
-            first += 1
-        at = max(first, keys[0] + 1)
-        while any(used[at - keys[0] + k] for k in keys):
-            at += 1
-            if at + 512 > len(used):
-                more = len(used)
-                used += bytearray(more)
-                base, owner, piece = np.append(base, np.zeros(more, np.int32)), np.append(owner, np.full(more, -1, np.int32)), np.append(piece, np.full(more, -1, np.int32))
+        at, tries = used.find(0, max(first, keys[0] + 1)), 0
+        while any(used[at - keys[0] + k] for k in keys[1:]):
+            at, tries = used.find(0, at + 1), tries + 1
+        if tries > 32:  # what lies before is nearly full
+            first = at
+        if at + 1024 > len(base):
+            more = len(base)
+            used += bytearray(more)
+            base, owner, piece = np.append(base, np.zeros(more, np.int32)), np.append(owner, np.full(more, -1, np.int32)), np.append(piece, np.full(more, -1, np.int32))
         base[place] = at - keys[0]
         for k in keys:
             used[at - keys[0] + k] = 1
@@ -113,6 +115,8 @@ class PieceModel:
         self.text = np.frombuffer(b"".join(texts), np.uint8)
         self.text_length = np.array([len(t) for t in texts], np.int64)
         self.text_start = np.cumsum(self.text_length) - self.text_length
+        self.index: dict[bytes, int] = {}  # words met so far, and their segmentations
+        self.known = np.zeros(0, np.int32), np.zeros(0, np.int64)
         across = re.compile(rb"[^ ] |[^\n]\n|\n[^\n]|\n\n", re.DOTALL)
         self.split = re.compile(rb".+" if any(across.search(p) for p in plain) else WORDS, re.DOTALL)
 
@@ -184,13 +188,15 @@ class PieceModel:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each has; empty texts have none."""
-        index: dict[bytes, int] = {}
-        known, split = index.setdefault, self.split.findall
-        words = [[known(w, len(index)) for w in split(b" " + t)] if t else [] for t in texts]
+        if len(self.index) > KNOWN_WORDS:
+            self.index, self.known = {}, (np.zeros(0, np.int32), np.zeros(0, np.int64))
+        before, known, split = len(self.index), self.index.setdefault, self.split.findall
+        words = [[known(w, len(self.index)) for w in split(b" " + t)] if t else [] for t in texts]
         counts = np.fromiter(map(len, words), np.int64, len(words))
-        if not index:
-            return np.zeros(0, np.int32), counts
-        ids, widths = self.segment(list(index))
+        if len(self.index) > before:
+            new = self.segment(list(islice(self.index, before, None)))
+            self.known = tuple(np.concatenate(k) for k in zip(self.known, new, strict=True))
+        ids, widths = self.known
         flat = np.fromiter((w for own in words for w in own), np.int64, int(counts.sum()))
         per_word = widths[flat]
         ends = np.append(0, np.cumsum(per_word))[np.cumsum(np.append(0, counts))]
@@ -246,6 +252,22 @@ def encode_pieces(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, pieces array<int>").withColumnRenamed("id", id_column)
 
 
+def encode_checked(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", path: str | None = None) -> DataFrame:
+    """(id, n_pieces, pieces, exact): as :func:`encode_pieces`, decoded again and compared in the same pass."""
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = load_pieces(path)
+        for batch in batches:
+            for part, texts in text_slices(batch, "text"):
+                ids, counts = model.encode(texts)
+                exact = [a == b for a, b in zip(model.decode(ids, counts), texts, strict=True)]
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(ids))
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(counts, pa.int64()), lists, pa.array(exact, pa.bool_())], ["id", "n_pieces", "pieces", "exact"])
+
+    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, n_pieces long, pieces array<int>, exact boolean").withColumnRenamed("id", id_column)
+
+
 def decode_pieces(encoded: DataFrame, id_column: str = "doc_id", pieces_column: str = "pieces", path: str | None = None) -> DataFrame:
     """(id, text): the text of every list of piece ids; null and empty lists give an empty text."""
 

@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from encore.llm.near_copies import near_copy_groups
+from encore.llm.near_copies import drop_near_copies, near_copy_groups
 
 
 def brute(rows, width, similarity=0.8):
@@ -69,5 +69,11 @@ def test_rows_without_ids_and_repeated_rows(spark):
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, [(None, 3, 4, False), (4, 3, 4, True), (4, 3, 4, True), (None, 1, None, True), (None, 0, None, True)]))
 
 
+def test_one_row_of_each_group_stays(spark):
+    rows = [(5, "a b c d e f", 1), (4, "A b c d e f", 2), (4, "A b c d e f", 2), (None, "a b c d e f", 3), (6, None, 4), (7, "other words here", 5)]
+    kept = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string, n_shingles int"))
+    assert sorted(r.n_shingles for r in kept.collect()) == [2, 3, 4, 5]
+
+
 def test_empty_table(spark):
     assert near_copy_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
