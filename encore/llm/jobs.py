@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, licenses, near_copies, pieces, quality_model, quality_rules, secrets
+from encore.llm import decontaminate, licenses, near_copies, pieces, quality_model, quality_rules, secrets, wrappers
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +85,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of each document, and whether they decode to its text."""
     return pieces.encode_checked(_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each page and its length."""
+    texts = wrappers.extract_main_text(_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
