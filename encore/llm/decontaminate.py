@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from encore.llm.slices import spread, text_slices
 from encore.llm.words import shingle_hashes, word_hashes
@@ -42,8 +43,8 @@ class ItemIndex:
     ids: list
     window: int  # in words; twice the longest item
     terms: np.ndarray  # hashes in order
-    item_terms: list[np.ndarray]  # positions in terms
-    item_weights: list[np.ndarray]
+    block_terms: list[np.ndarray]  # per block of items: positions in terms ...
+    block_weights: list[np.ndarray]  # ... and a row of weights per item
     rest: np.ndarray  # per block: what the terms without a list add at most
     list_start: np.ndarray  # per term: its blocks ...
     list_length: np.ndarray
@@ -68,7 +69,7 @@ def index_items(items: list[tuple[object, str]]) -> ItemIndex:
     held = [k for k, w in enumerate(words) if len(w)]
     items, words = [items[k] for k in held], [words[k] for k in held]
     if not items:
-        return ItemIndex([], 0, *[np.zeros(0, np.uint64)] * 1, [], [], *[np.zeros(0)] * 5, [])
+        return ItemIndex([], 0, np.zeros(0, np.uint64), [], [], *[np.zeros(0)] * 5, [])
     found = [np.unique(w, return_counts=True) for w in words]
     terms, spread_over = np.unique(np.concatenate([t for t, _ in found]), return_counts=True)
     rarity = np.log(1 + (len(items) - spread_over + 0.5) / (spread_over + 0.5))
@@ -79,17 +80,21 @@ def index_items(items: list[tuple[object, str]]) -> ItemIndex:
         weight = rarity[place] * often * (K1 + 1) / (often + K1 * (1 - B + B * len(text) / mean))
         item_terms.append(place)
         item_weights.append(weight / weight.sum())
-    rest, lists = [], []
+    rest, lists, block_terms, block_weights = [], [], [], []
     for low in range(0, len(items), BLOCK):
-        greatest = np.zeros(len(terms))
-        for place, weight in zip(item_terms[low : low + BLOCK], item_weights[low : low + BLOCK], strict=True):
-            greatest[place] = np.maximum(greatest[place], weight)
-        own = np.flatnonzero(greatest)
-        own = own[np.argsort(rarity[own], kind="stable")]  # the most common first
-        sums = np.cumsum(greatest[own])
+        held = item_terms[low : low + BLOCK]
+        own = np.unique(np.concatenate(held))
+        weights = np.zeros((len(held), len(own)))
+        for row, place, weight in zip(weights, held, item_weights[low : low + BLOCK], strict=True):
+            row[np.searchsorted(own, place)] = weight
+        block_terms.append(own)
+        block_weights.append(weights)
+        order = np.argsort(rarity[own], kind="stable")  # the most common first
+        greatest = weights.max(axis=0)[order]
+        sums = np.cumsum(greatest)
         silent = int(np.searchsorted(sums, RETRIEVE / 2))
         rest.append(sums[silent - 1] if silent else 0.0)
-        lists.append(np.column_stack([own[silent:], np.full(len(own) - silent, low // BLOCK), greatest[own[silent:]]]))
+        lists.append(np.column_stack([own[order[silent:]], np.full(len(own) - silent, low // BLOCK), greatest[silent:]]))
     table = np.concatenate(lists)
     table = table[np.argsort(table[:, 0], kind="stable")]
     length = np.bincount(table[:, 0].astype(np.int64), minlength=len(terms))
@@ -97,7 +102,7 @@ def index_items(items: list[tuple[object, str]]) -> ItemIndex:
     for _, text in items:
         both, ends = word_hashes([p.encode() for p in question_and_answer(text)], BREAKS)
         parts.append((np.unique(shingle_hashes(both[: ends[0]], SHINGLE)), np.unique(shingle_hashes(both[ends[0] :], SHINGLE))))
-    return ItemIndex([i for i, _ in items], 2 * max(map(len, words)), terms, item_terms, item_weights, np.array(rest), np.cumsum(length) - length, length, table[:, 1].astype(np.int64), table[:, 2], parts)
+    return ItemIndex([i for i, _ in items], 2 * max(map(len, words)), terms, block_terms, block_weights, np.array(rest), np.cumsum(length) - length, length, table[:, 1].astype(np.int64), table[:, 2], parts)
 
 
 def retrieve(index: ItemIndex, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], float]:
@@ -123,13 +128,12 @@ def retrieve(index: ItemIndex, words: np.ndarray, counts: np.ndarray) -> dict[tu
     owner = np.repeat(np.arange(len(counts)), counts // step + 1)
     best: dict[tuple[int, int], float] = {}
     for at, block in zip(*np.divmod(pairs[lifted], len(index.rest)), strict=True):
-        low, high = np.searchsorted(keys, [at * size, (at + 1) * size])
-        here = term[low:high]
-        for item in range(block * BLOCK, min(len(index.ids), (block + 1) * BLOCK)):
-            score = float(index.item_weights[item][np.isin(index.item_terms[item], here, assume_unique=True)].sum())
-            if score >= RETRIEVE:
-                pair = int(owner[at]), item
-                best[pair] = max(score, best.get(pair, 0.0))
+        wanted = index.block_terms[block] + at * size
+        here = keys[np.searchsorted(keys, wanted).clip(max=len(keys) - 1)] == wanted
+        scores = index.block_weights[block] @ here
+        for row in np.flatnonzero(scores >= RETRIEVE).tolist():
+            pair = int(owner[at]), int(block) * BLOCK + row
+            best[pair] = max(float(scores[row]), best.get(pair, 0.0))
     return best
 
 
@@ -188,20 +192,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_column: str = "
     beyond INDEX_BYTES is searched for in several passes.
     """
     ids = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    item_type = to_arrow_type(benchmark.schema[item_column].dataType)
     kinds = ids.schema["id"].dataType.simpleString(), benchmark.schema[item_column].dataType.simpleString()
 
     def answer(index: ItemIndex, rows: pa.RecordBatch, found: list) -> pa.RecordBatch:
-        item = pa.array([index.ids[f[1]] for f in found], None if found else pa.null())
-        return pa.RecordBatch.from_arrays([rows.column("id").take(pa.array([f[0] for f in found], pa.int64())), item, *[pa.array([f[k] for f in found], pa.float64()) for k in (2, 3, 4)]], ["id", "item", "score", "question_overlap", "answer_overlap"]) if found else _nothing(rows.schema.field("id").type)
+        texts = rows.column("id").take(pa.array([f[0] for f in found], pa.int64()))
+        items = pa.array([index.ids[f[1]] for f in found], item_type)
+        return pa.RecordBatch.from_arrays([texts, items, *[pa.array([f[k] for f in found], pa.float64()) for k in (2, 3, 4)]], ["id", "item", "score", "question_overlap", "answer_overlap"])
 
     parts = [_scan(ids, index, "text", f"id {kinds[0]}, item {kinds[1]}, score double, question_overlap double, answer_overlap double", answer) for index in _blocks(benchmark, item_column, "text")]
     return reduce(DataFrame.union, parts).withColumnsRenamed({"id": id_column, "item": item_column})
 
 
-def _nothing(kind: pa.DataType) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([], kind), pa.array([], pa.int64()), *[pa.array([], pa.float64())] * 3], ["id", "item", "score", "question_overlap", "answer_overlap"])
-
-
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", item_column: str = "item_id") -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
 

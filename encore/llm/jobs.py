@@ -7,6 +7,8 @@ derives the columns of its report from the operator's result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,13 +24,17 @@ def _listed(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
 
+def _of_kind(kind: str) -> Callable[[Column], Column]:
+    return lambda span: span["kind"] == kind
+
+
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets per document: counts and a digest of the three base kinds, and all spans."""
     base = ("assign", "access", "hex")
     found = secrets.find_secrets(_table(spark, root, "documents"))
     return found.select(
         "doc_id",
-        *[F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}") for k in base],
+        *[F.size(F.filter("spans", _of_kind(k))).cast("bigint").alias(f"n_{k}") for k in base],
         F.sha2(_listed(F.filter("spans", lambda s: s["kind"].isin(*base))).cast("binary"), 256).alias("base_sha256"),
         _listed(F.col("spans")).alias("spans"),
     )

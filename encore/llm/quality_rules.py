@@ -104,8 +104,8 @@ class VoteWeights:
     weights: tuple[tuple[float, float, float], ...]
 
 
-def weigh_rules(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200) -> VoteWeights:
-    """Expectation-maximisation over (votes, count) patterns.
+def weigh_rules(patterns: list[tuple[tuple[int, ...], int]], size: int, rounds: int = 200) -> VoteWeights:
+    """Expectation-maximisation over (votes of ``size`` rules, count) patterns.
 
     A rule's accuracy is how often it drops, abstains and keeps among good
     texts and among bad ones; rules are taken to err independently.  They do
@@ -113,7 +113,6 @@ def weigh_rules(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200)
     the rest.  So the estimates lean on EXPECTED rates, which count as much as
     the texts themselves.
     """
-    size = len(patterns[0][0]) if patterns else 0
     total = sum(n for _, n in patterns)
     good, rates = 0.85, {kind: [EXPECTED[kind]] * size for kind in (True, False)}
     weights = VoteWeights(0.0, ())
@@ -135,7 +134,7 @@ def learn_weights(measured: DataFrame, rules: tuple[QualityRule, ...] = QUALITY_
     """Weights of ``rules`` from how they vote over all rows of ``measured``."""
     names = [f"vote_{k}" for k in range(len(rules))]
     counted = measured.select(*[votes(r, measures).alias(n) for r, n in zip(rules, names, strict=True)]).groupBy(*names).count()
-    return weigh_rules([(tuple(row[:-1]), row[-1]) for row in counted.orderBy(*names).collect()])
+    return weigh_rules([(tuple(row[:-1]), row[-1]) for row in counted.orderBy(*names).collect()], len(rules))
 
 
 def probability(weights: VoteWeights, rules: tuple[QualityRule, ...] = QUALITY_RULES, measures: str = "measures") -> Column:
@@ -173,4 +172,6 @@ def keep_good(docs: DataFrame, text_column: str = "text", rules: tuple[QualityRu
     work_dir(docs.sparkSession)
     measured = measure_texts(docs.select(text_column), text_column, own).select(own).checkpoint()
     chance = probability(learn_weights(measured, rules, own), rules, own)
-    return measure_texts(docs, text_column, own).where(~hard_failure(own) & (chance >= 0.5)).drop(own)
+    # The row number keeps Spark from moving the condition below the measures, where it would work them out anew at each mention.
+    rows = measure_texts(docs, text_column, own).withColumn(f"{own}_row", F.monotonically_increasing_id())
+    return rows.where((F.col(f"{own}_row") >= 0) & ~hard_failure(own) & (chance >= 0.5)).drop(own, f"{own}_row")

@@ -25,7 +25,8 @@ def test_retrieval_equals_full_scoring():
     for k, own in enumerate(np.split(words, np.cumsum(counts)[:-1])):
         for start in range(0, len(own), step):
             near = own[start : start + index.window]
-            for i, (terms, weights) in enumerate(zip(index.item_terms, index.item_weights, strict=True)):
+            for i in range(len(index.ids)):
+                terms, weights = index.block_terms[i // D.BLOCK], index.block_weights[i // D.BLOCK][i % D.BLOCK]
                 if (score := weights[np.isin(index.terms[terms], near)].sum()) >= D.RETRIEVE:
                     want[k, i] = max(score, want.get((k, i), 0))
     assert want and got.keys() == want.keys()

@@ -57,5 +57,5 @@ def test_accurate_rules_weigh_more():
     for _ in range(5000):
         truth = 1 if rng.random() < 0.7 else -1
         rows[tuple(truth if rng.random() < right else -truth for right in (0.95, 0.9, 0.9, 0.6))] += 1
-    weights = weigh_rules(list(rows.items())).weights
-    assert weights[0][2] > weights[1][2] > 2 * weights[3][2] > 0 > weights[3][0] > weights[0][0]
+    drops = [drop - keep for drop, _, keep in weigh_rules(list(rows.items()), 4).weights]
+    assert max(drops[:3]) < drops[3] < 0

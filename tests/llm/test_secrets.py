@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
+from encore.llm.jobs import secret_scan
 from encore.llm.secrets import SECRET_RULES, find_secrets, redact_secrets, secret_spans
 
 TEXTS = [
@@ -53,5 +55,14 @@ def test_redaction_leaves_no_secret(spark):
     assert not any(r.spans for r in find_secrets(redact_secrets(docs)).collect())
 
 
+def test_scan_of_a_folder_lists_base_kinds_apart(spark, data_dir):
+    docs = {r.doc_id: plain(r.text) for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()}
+    listed = lambda spans: ",".join(f"{k}:{a}:{b}" for k, a, b in spans)
+    for r in secret_scan(spark, f"{data_dir}/sf0.001").collect():
+        base = [s for s in docs[r.doc_id] if s[0] in ("assign", "access", "hex")]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[0] == k for s in base) for k in ("assign", "access", "hex"))
+        assert r.base_sha256 == hashlib.sha256(listed(base).encode()).hexdigest() and r.spans == listed(docs[r.doc_id])
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
