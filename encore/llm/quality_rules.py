@@ -121,6 +121,8 @@ def weigh_rules(patterns: list[tuple[tuple[int, ...], int]], size: int, rounds:
         before, weights = weights, VoteWeights(log(good / (1 - good)), pull)
         if before.weights and max(abs(a - b) for x, y in zip(before.weights, pull, strict=True) for a, b in zip(x, y, strict=True)) < 1e-6:
             break
+        if not patterns:
+            break
         chance = [1 / (1 + exp(-weights.base - sum(w[v + 1] for v, w in zip(p, pull, strict=True)))) for p, _ in patterns]
         for kind, expected in EXPECTED.items():
             share = [n * (c if kind else 1 - c) for (_, n), c in zip(patterns, chance, strict=True)]

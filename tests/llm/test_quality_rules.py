@@ -51,11 +51,12 @@ def test_empty_table(spark):
     assert judge_quality(docs).count() == 0 and keep_good(docs).count() == 0
 
 
-def test_accurate_rules_weigh_more():
+def test_rules_that_drop_at_random_weigh_less():
     rng = random.Random(4)
     rows = Counter()
     for _ in range(5000):
-        truth = 1 if rng.random() < 0.7 else -1
-        rows[tuple(truth if rng.random() < right else -truth for right in (0.95, 0.9, 0.9, 0.6))] += 1
-    drops = [drop - keep for drop, _, keep in weigh_rules(list(rows.items()), 4).weights]
-    assert max(drops[:3]) < drops[3] < 0
+        kind = rng.random()  # two kinds of junk, each noticed by two rules
+        tripped = {0, 1} if kind < 0.08 else {1, 2} if kind < 0.16 else set()
+        rows[tuple(-1 if k in tripped or k == 3 and rng.random() < 0.1 else 1 for k in range(4))] += 1
+    drops = [drop for drop, _, _ in weigh_rules(list(rows.items()), 4).weights]
+    assert max(drops[:3]) < 2 * drops[3] < 0
