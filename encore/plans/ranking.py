@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from encore.session import work_dir
+
 _BUCKET = "_rank_bucket"
 
 
@@ -36,9 +38,10 @@ def _sort(col: str, descending: bool) -> Column:
 
 
 def _bucketed(df: DataFrame, sort: list[Column], buckets: int) -> DataFrame:
-    # An explicit bucket count keeps adaptive execution from coalescing the
-    # range exchange, so every consumer sees the same bucket numbers.
-    return df.repartitionByRange(buckets, *sort).withColumn(_BUCKET, F.spark_partition_id())
+    # The bounds of the buckets come from a sample, so a second exchange would
+    # cut elsewhere.  The checkpoint fixes one set of buckets for all uses.
+    work_dir(df.sparkSession)
+    return df.repartitionByRange(buckets, *sort).withColumn(_BUCKET, F.spark_partition_id()).checkpoint()
 
 
 def _offsets(bucketed: DataFrame, measures: dict[str, Column]) -> DataFrame:

@@ -27,7 +27,7 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
     for k, v in REPORT_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
-    builder = builder.config("spark.driver.memory", "16g")
+    builder = builder.config("spark.driver.memory", "8g")
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -42,6 +42,8 @@ def work_dir(spark: SparkSession) -> str:
     session as ``encore.work.dir``; Spark's RDD checkpoints go there too.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("encore.work.dir", None)
+    if not configured and not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     if not configured:
         configured = tempfile.mkdtemp(prefix="encore-work-")
         spark.conf.set("encore.work.dir", configured)
