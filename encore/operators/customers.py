@@ -18,7 +18,7 @@ from encore.functions.dates import month_start
 from encore.functions.numeric import sql_percent_half_up, sql_ratio_half_up
 from encore.plans.dedup import CURRENT_INVOICES_SQL, UNIQUE_LINES_SQL
 from encore.plans.ranking import value_ranks
-from encore.plans.sales import catalogue, existing_customer_invoices
+from encore.plans.sales import catalogue, of_known_customers
 from encore.session import work_dir
 from encore.sources.tables import Store
 
@@ -80,7 +80,7 @@ def _with_names(per_customer: DataFrame, store: Store, name: str = "customer_nam
 def yearly_purchase_frequency(store: Store) -> DataFrame:
     """Invoices per customer and calendar year (a NULL date is its own year group)."""
     counts = (
-        existing_customer_invoices(store, "invoice_date")
+        store.invoices()
         .groupBy("customer_id", F.year("invoice_date").alias("year"))
         .agg(F.count(F.lit(1)).alias("purchase_frequency"))
     )
@@ -93,7 +93,7 @@ def yearly_purchase_frequency(store: Store) -> DataFrame:
 
 def average_order_value(store: Store) -> DataFrame:
     """Exact mean invoice total per buying customer, rounded half away from zero to the cent."""
-    means = existing_customer_invoices(store, "total").groupBy("customer_id").agg(
+    means = store.invoices().groupBy("customer_id").agg(
         F.sum("total").alias("_sum"), F.count("total").alias("_n")
     )
     return (
@@ -114,7 +114,7 @@ def multi_genre_customers(store: Store, min_genres: int = 3) -> DataFrame:
     """
     bought = (
         store.lines()
-        .join(existing_customer_invoices(store), "invoice_id")
+        .join(store.invoices().select("invoice_id", "customer_id"), "invoice_id")
         .select("customer_id", "track_id")
         .distinct()
     )
@@ -135,9 +135,10 @@ def multi_genre_customers(store: Store, min_genres: int = 3) -> DataFrame:
 
 
 def _invoice_facts(store: Store) -> DataFrame:
-    """Current invoices of existing customers that have lines, with line facts."""
+    """Current invoices that have lines, with line facts."""
     return (
-        existing_customer_invoices(store, "invoice_date", "total")
+        store.invoices()
+        .select("invoice_id", "customer_id", "invoice_date", "total")
         .join(_line_facts(store), "invoice_id")
         .withColumn("day", day("invoice_date"))
     )
@@ -158,7 +159,7 @@ def _tenure(store: Store, long_term_days: int) -> DataFrame:
         F.count("total").alias("total_count"),
     )
     date_diff = F.datediff("last_purchase_date", "first_purchase_date")
-    return per_customer.withColumn("date_diff", date_diff.cast("int")).withColumn(
+    return of_known_customers(per_customer, store).withColumn("date_diff", date_diff.cast("int")).withColumn(
         "category_type",
         F.when(F.col("date_diff") > long_term_days, F.lit("Long Term")).otherwise(F.lit("New")),
     )
@@ -246,7 +247,7 @@ def customer_lifetime_value(store: Store, as_of: dt.date | str | None = None) ->
     ``as_of`` (default today) is the date recency is measured to.
     """
     per_customer = (
-        existing_customer_invoices(store, "invoice_date", "total")
+        store.invoices()
         .withColumn("day", day("invoice_date"))
         .groupBy("customer_id")
         .agg(
@@ -279,14 +280,14 @@ def top_track_per_customer(store: Store) -> DataFrame:
     """
     units = (
         store.lines()
-        .join(existing_customer_invoices(store), "invoice_id")
+        .join(store.invoices().select("invoice_id", "customer_id"), "invoice_id")
         .groupBy("customer_id", "track_id")
         .agg(F.sum(F.coalesce(F.col("quantity"), F.lit(0))).cast("bigint").alias("units"))
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.col("units").desc(), F.col("track_id").asc())
     top = units.withColumn("_n", F.row_number().over(best_first)).where(F.col("_n") == 1).drop("_n")
     names = store.track.select("track_id", F.col("name").alias("track_name"))
-    return top.join(names, "track_id", "left").select("customer_id", "track_id", "track_name", "units").orderBy(
+    return of_known_customers(top, store).join(names, "track_id", "left").select("customer_id", "track_id", "track_name", "units").orderBy(
         "customer_id"
     )
 
@@ -299,7 +300,7 @@ def customer_rfm_segments(store: Store, as_of: dt.date | str | None = None) -> D
     ranks behind w are computed in parallel over distinct values.
     """
     base = (
-        existing_customer_invoices(store, "invoice_date", "total")
+        store.invoices()
         .where(F.col("invoice_date").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -317,7 +318,7 @@ def customer_rfm_segments(store: Store, as_of: dt.date | str | None = None) -> D
     # The per-customer table feeds three rankings and the final join:
     # materialise it once in the shared work folder.
     work_dir(store.invoice.sparkSession)
-    base = base.checkpoint()
+    base = of_known_customers(base, store).checkpoint()
     # Larger recency is worse; smaller frequency or spend is worse.  A rank
     # with the worse values first counts exactly the strictly worse rows.
     # Each measure is ranked over its own distinct values and joined back,
@@ -386,7 +387,7 @@ def support_rep_performance(store: Store) -> DataFrame:
 
 def repeat_purchase_rate(store: Store) -> DataFrame:
     """Per customer country: buyers, buyers with two or more invoices, and their share."""
-    per_customer = existing_customer_invoices(store).groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
+    per_customer = store.invoices().groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_customer.join(store.customer.select("customer_id", "country"), "customer_id")
         .groupBy("country")

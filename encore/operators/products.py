@@ -72,14 +72,31 @@ def genre_sales_rank(store: Store, country: str = "USA") -> DataFrame:
 
 
 def _share(numerator: DataFrame, keys: list[str], total: DataFrame) -> DataFrame:
-    """genre_sales per key group, with the one-row total and the percentage."""
-    grouped = numerator.groupBy(*keys).agg(money(F.sum("sales")).alias("genre_sales"))
+    """genre_sales per key group, with the one-row total and the percentage.
+
+    Rows without ``known`` count in no group.
+    """
+    grouped = (
+        numerator.groupBy(*keys)
+        .agg(money(F.sum(F.when(F.col("known"), F.col("sales")))).alias("genre_sales"), F.count(F.when(F.col("known"), 1)).alias("_known"))
+        .where(F.col("_known") > 0)
+        .drop("_known")
+    )
     # total is a global aggregate: exactly one row, so broadcasting it is safe.
     return grouped.crossJoin(F.broadcast(total)).withColumn(
         "percent_sales", percent_half_up("genre_sales", "total_sales", scale=2)
     )
 
 
+def _with_catalogue(per_track: DataFrame, tracks: DataFrame) -> DataFrame:
+    """All sold tracks with their names, where ``known``.
+
+    An inner join would filter the lines below it, and they would be read and
+    shuffled once for the shares and once more for the total of all lines.
+    """
+    return per_track.join(tracks.withColumn("known", F.lit(True)), "track_id", "left")
+
+
 def _country_total(per_track: DataFrame) -> DataFrame:
     return per_track.agg(money(F.sum("sales")).alias("total_sales"))
 
@@ -94,8 +111,8 @@ def genre_artist_share(store: Store, country: str = "USA", with_rank: bool = Fal
     """
     lines = lines_with_invoice(store, "total", invoices=_billed_to(store, country))
     per_track = _per_track(lines)
-    named = per_track.join(catalogue(store, artist="left", genre="inner"), "track_id").select(
-        F.col("genre_name").alias("genre"), F.col("artist_name").alias("artist"), "sales"
+    named = _with_catalogue(per_track, catalogue(store, artist="left", genre="inner")).select(
+        F.col("genre_name").alias("genre"), F.col("artist_name").alias("artist"), "sales", "known"
     )
     out = _share(named, ["genre", "artist"], _country_total(per_track))
     cols = ["genre", "artist", "genre_sales", "total_sales", "percent_sales"]
@@ -115,8 +132,8 @@ def genre_share(store: Store, country: str = "USA") -> DataFrame:
     """Each genre's share of all line sales on invoices billed to ``country``."""
     lines = lines_with_invoice(store, "total", invoices=_billed_to(store, country))
     per_track = _per_track(lines)
-    named = per_track.join(catalogue(store, artist=None), "track_id").select(
-        F.col("genre_name").alias("genre"), "sales"
+    named = _with_catalogue(per_track, catalogue(store, artist=None)).select(
+        F.col("genre_name").alias("genre"), "sales", "known"
     )
     return (
         _share(named, ["genre"], _country_total(per_track))
@@ -142,7 +159,7 @@ def genre_artist_share_abroad(store: Store, home: str = "USA") -> DataFrame:
     numerator = (
         _per_track(lines_with_invoice(store, "total", invoices=abroad))
         .join(catalogue(store), "track_id")
-        .select(F.col("genre_name").alias("genre"), F.col("artist_name").alias("artist"), "sales")
+        .select(F.col("genre_name").alias("genre"), F.col("artist_name").alias("artist"), "sales", F.lit(True).alias("known"))
     )
     billed_abroad = store.invoices().where(F.col("billing_country") != F.lit(home))
     total = _country_total(_per_track(lines_with_invoice(store, "total", invoices=billed_abroad)))
@@ -337,22 +354,20 @@ def media_type_sales(store: Store) -> DataFrame:
 def co_purchase_pairs(store: Store, min_invoices: int = 2) -> DataFrame:
     """Pairs of different tracks found together in at least ``min_invoices`` invoices.
 
-    A basket is the set of distinct tracks on an invoice.  A pair can only
-    reach ``min_invoices`` baskets if each of its tracks does, so tracks in
-    fewer baskets are dropped before the pairing self-join (exact pruning;
-    no basket is capped or sampled).  The self-join pairs tracks within an
-    invoice, on invoice_id, with ``track_a < track_b``.
+    A basket is the set of distinct tracks on an invoice, a few dozen at most.
+    The self-join pairs tracks within an invoice, with ``track_a < track_b``;
+    baskets are clustered by invoice_id for it, never by track, where the most
+    popular track would gather a tenth of all lines.
     """
     known = store.invoice.select("invoice_id").distinct()
     baskets = (
         store.invoice_line.select("invoice_id", "track_id")
-        .join(known, "invoice_id", "left_semi")
+        .repartition("invoice_id")
         .distinct()
+        .join(known, "invoice_id", "left_semi")
     )
-    frequent = baskets.groupBy("track_id").count().where(F.col("count") >= min_invoices).select("track_id")
-    kept = baskets.join(frequent, "track_id", "left_semi")
-    a = kept.select("invoice_id", F.col("track_id").alias("track_a"))
-    b = kept.select("invoice_id", F.col("track_id").alias("track_b"))
+    a = baskets.select("invoice_id", F.col("track_id").alias("track_a"))
+    b = baskets.select("invoice_id", F.col("track_id").alias("track_b"))
     return (
         a.join(b, "invoice_id")
         .where(F.col("track_a") < F.col("track_b"))
@@ -371,26 +386,25 @@ def top_artists_by_country(store: Store, n: int = 5) -> DataFrame:
     """Best-selling artists (by id) per customer country by line revenue, ties at the cut-off kept.
 
     Line revenue is unit_price x quantity (0 when either is missing); only
-    lines whose customer, track, album and artist exist count.  Lines are
-    rolled up per (customer, track) before the catalogue join and per
-    (customer, artist) before the customer join.
+    lines whose customer, track, album and artist exist count.  Invoices take
+    on their customer's country first, so that lines shrink to one row per
+    country and track before they meet the catalogue.
     """
-    from encore.plans.sales import existing_customer_invoices
-
+    located = (
+        store.invoices()
+        .select("invoice_id", "customer_id")
+        .join(store.customer.select("customer_id", "country"), "customer_id")
+        .select("invoice_id", "country")
+    )
     per_track = (
         store.lines()
-        .join(existing_customer_invoices(store), "invoice_id")
-        .groupBy("customer_id", "track_id")
+        .join(located, "invoice_id")
+        .groupBy("country", "track_id")
         .agg(F.sum(_line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
     )
     artists = catalogue(store, genre=None).select("track_id", "artist_id", "artist_name")
-    per_artist = (
-        per_track.join(artists, "track_id")
-        .groupBy("customer_id", "artist_id", "artist_name")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units"))
-    )
     per_country = (
-        per_artist.join(store.customer.select("customer_id", "country"), "customer_id")
+        per_track.join(artists, "track_id")
         .groupBy("country", "artist_id", "artist_name")
         .agg(money(F.sum("revenue")).alias("revenue"), F.sum("units").cast("bigint").alias("units"))
     )

@@ -19,6 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from encore.models import churn as churn_model
+from encore.models import recommend, segments, value
 from encore.operators import churn, customers, estimates, geography, hierarchy, products, quality
 from encore.operators.loads import CLEANING_RULES
 from encore.sources.snapshots import SnapshotStore
@@ -37,7 +39,7 @@ RAW_AUDITS: dict[str, Callable[[Store], DataFrame]] = {
     "customer_shared_email": quality.customer_shared_email,
 }
 
-# Reports over the cleaned, deduplicated tables; the date feeds recency.
+# Reports over the cleaned, deduplicated tables up to the date, which also feeds recency.
 REPORTS: dict[str, Report] = {
     "customer_geography": lambda s, d: geography.customer_geography(s),
     "revenue_by_geography": lambda s, d: geography.revenue_by_geography(s),
@@ -49,11 +51,15 @@ REPORTS: dict[str, Report] = {
     "revenue_by_country_year": lambda s, d: geography.revenue_by_country_year(s),
     "track_sales_rank": lambda s, d: products.track_sales_rank(s),
     "genre_sales_rank": lambda s, d: products.genre_sales_rank(s),
+    "genre_artist_share": lambda s, d: products.genre_artist_share(s),
     "genre_artist_share_ranked": lambda s, d: products.genre_artist_share_ranked(s),
     "genre_share": lambda s, d: products.genre_share(s),
     "genre_artist_share_abroad": lambda s, d: products.genre_artist_share_abroad(s),
     "album_recommendations": lambda s, d: products.album_recommendations(s),
+    "top_album_recommendations": lambda s, d: products.top_album_recommendations(s),
     "allocated_track_sales": lambda s, d: products.allocated_track_sales(s),
+    "artist_revenue_allocated": lambda s, d: products.artist_revenue_allocated(s),
+    "genre_revenue_allocated": lambda s, d: products.genre_revenue_allocated(s),
     "unsold_tracks": lambda s, d: products.unsold_tracks(s),
     "media_type_sales": lambda s, d: products.media_type_sales(s),
     "co_purchase_pairs": lambda s, d: products.co_purchase_pairs(s),
@@ -75,13 +81,19 @@ REPORTS: dict[str, Report] = {
     "customer_cohort_retention": lambda s, d: customers.customer_cohort_retention(s),
     "churn_rate": lambda s, d: churn.churn_rate(s),
     "isolated_last_purchase": lambda s, d: churn.isolated_last_purchase(s),
+    "regional_churn": lambda s, d: churn.regional_churn(s),
     "churn_risk_ranking": lambda s, d: churn.churn_risk_ranking(s),
+    "customer_return_interval": lambda s, d: churn.customer_return_interval(s),
     "inactive_customers": lambda s, d: churn.inactive_customers(s, as_of=d),
     "approx_order_value_quantiles": lambda s, d: estimates.approx_order_value_quantiles(s),
     "approx_top_tracks": lambda s, d: estimates.approx_top_tracks(s),
     "approx_distinct_buyers_per_track": lambda s, d: estimates.approx_distinct_buyers_per_track(s),
     "employee_reporting_chain": lambda s, d: hierarchy.employee_reporting_chain(s),
     "manager_revenue_rollup": lambda s, d: hierarchy.manager_revenue_rollup(s),
+    "churn_prediction": lambda s, d: churn_model.churn_prediction(s),
+    "lifetime_value_forecast": lambda s, d: value.lifetime_value_forecast(s),
+    "track_recommendations": lambda s, d: recommend.track_recommendations(s),
+    "customer_segment_clusters": lambda s, d: segments.customer_segment_clusters(s),
 }
 
 
@@ -102,14 +114,27 @@ def clean_snapshot(spark: SparkSession, raw: Store, target_root: str) -> Store:
     return Store(clean=True, **tables)
 
 
+def up_to(store: Store, day: dt.date | None) -> Store:
+    """The store without invoices dated after ``day``; those without a date stay."""
+    if day is None:
+        return store
+    date = F.col("invoice_date")
+    return store.with_tables(invoice=store.invoice.where(date.isNull() | (date.cast("date") <= F.lit(day))))
+
+
 def refresh_reports(spark: SparkSession, source_root: str, target_root: str,
                     as_of: dt.date | str | None = None) -> DataFrame:
-    """Run the whole refresh; returns (report, rows) for every table written."""
+    """Run the whole refresh; returns (report, rows) for every table written.
+
+    Reports for a past ``as_of`` leave out later invoices; the audits cover
+    everything delivered.
+    """
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     raw = load_store(spark, source_root)
     clean = clean_snapshot(spark, raw, f"{target_root}/clean")
     frames = {name: audit(raw) for name, audit in RAW_AUDITS.items()}
-    frames.update({name: report(clean, day) for name, report in REPORTS.items()})
+    known = up_to(clean, day)
+    frames.update({name: report(known, day) for name, report in REPORTS.items()})
     out = SnapshotStore(spark, f"{target_root}/reports")
     _, rows = out.commit_counted(frames)
     counts = [(name, rows[name]) for name in frames]

@@ -41,12 +41,14 @@ def current_invoices(invoice: DataFrame) -> DataFrame:
 def unique_lines(invoice_line: DataFrame) -> DataFrame:
     """Each delivered invoice_line_id once, clustered by invoice_id.
 
-    Copies of a line are identical, so they share their invoice_id, and a
-    distinct over whole rows keeps exactly one row per invoice_line_id.
-    Clustering on invoice_id first lets the distinct run inside each
-    partition without a second exchange.
+    Copies of a line are identical, so any copy's values will do.  Grouping by
+    the ids alone leaves the other columns free to be pruned: a report that
+    counts lines reads and shuffles no prices.  Clustering on invoice_id first
+    lets the grouping run inside each partition without a second exchange.
     """
-    return invoice_line.repartition("invoice_id").distinct()
+    keys = ["invoice_id", "invoice_line_id"]
+    values = [F.first(c).alias(c) for c in invoice_line.columns if c not in keys]
+    return invoice_line.repartition("invoice_id").groupBy(*keys).agg(*values).select(*invoice_line.columns)
 
 
 # Reference SQL (DuckDB) for the two deduplicated views, used as CTEs by the

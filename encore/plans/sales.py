@@ -26,15 +26,13 @@ def lines_with_invoice(store: Store, *invoice_cols: str, invoices: DataFrame | N
     return store.lines().join(inv.select("invoice_id", *invoice_cols), "invoice_id")
 
 
-def existing_customer_invoices(store: Store, *invoice_cols: str) -> DataFrame:
-    """Current invoices whose customer_id names a row of store_customer.
+def of_known_customers(per_customer: DataFrame, store: Store) -> DataFrame:
+    """The rows whose customer_id names a row of store_customer.
 
-    A left-semi join keeps the invoice grain and never multiplies rows.
+    Meant for facts already rolled up per customer: applied to raw invoices it
+    would bring every invoice of the wholesale account to one task.
     """
-    cols = ["customer_id", *[c for c in invoice_cols if c != "customer_id"]]
-    return store.invoices().select("invoice_id", *cols).join(
-        store.customer.select("customer_id"), "customer_id", "left_semi"
-    )
+    return per_customer.join(store.customer.select("customer_id"), "customer_id", "left_semi")
 
 
 def catalogue(store: Store, artist: str | None = "inner", genre: str | None = "inner") -> DataFrame:

@@ -61,7 +61,7 @@ def sql_rows(root: str, sql: str):
         con.close()
 
 
-def assert_same(spark_df, root: str, sql: str, float_places: int = 6, ordered_by: list[str] | None = None):
+def assert_same(spark_df, root: str, sql: str, float_places: int = 6):
     """The Spark result equals the SQL result as a multiset, with equal column names."""
     cols, expected = sql_rows(root, sql)
     got = [tuple(r) for r in spark_df.collect()]
