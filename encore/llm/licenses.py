@@ -79,6 +79,17 @@ PLAIN = (
     ("no-redistribution", "without", "may not be (?:copied|reproduced|redistributed) without (?:prior )?written (?:permission|consent)"),
 )
 
+#: What follows "SPDX-License-Identifier" for licences without versions: label, expression.
+SPDX_PLAIN = (
+    ("mit", "mit"),
+    ("isc", "isc"),
+    ("bsd", "(?:bsd [1-4] clause|0bsd)"),
+    ("zlib", "zlib"),
+    ("unlicense", "unlicense"),
+    ("wtfpl", "wtfpl"),
+    ("cc0", "cc0 1 0"),
+)
+
 COMMONS = tuple(product(("", "nc", "nd", "sa", "nc nd", "nc sa"), ("1.0", "2.0", "2.5", "3.0", "4.0")))
 COMMONS_WORDS = {"nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s?(?: works)?", "sa": "share ?alike"}
 GRANT = "(?:(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?)?"
@@ -104,6 +115,7 @@ def license_rules() -> tuple[LicenseRule, ...]:
         rules.append(LicenseRule(label, "creative commons", f"{GRANT}creative commons {full} (?:international |unported |generic )?(?:license )?{_words(version)}", 0.95))
     for parts in dict.fromkeys(p for p, _ in COMMONS if p):
         rules.append(LicenseRule("-".join(["cc-by", *parts.split()]), "cc by", f"{GRANT}cc by {parts}", 0.8))
+    rules += [LicenseRule(label, "spdx", f"spdx license identifier {name}", 1.0) for label, name in SPDX_PLAIN]
     rules += [LicenseRule(label, keyword, GRANT + phrase, 0.85) for label, keyword, phrase in PLAIN]
     return (*rules, *BASE_RULES)
 

@@ -41,6 +41,13 @@ def test_longer_notices_hide_what_lies_inside(spark):
     ]
 
 
+def test_spdx_names_without_versions(spark):
+    names = {"MIT": "mit", "ISC": "isc", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "0BSD": "bsd", "Zlib": "zlib", "Unlicense": "unlicense", "WTFPL": "wtfpl", "CC0-1.0": "cc0"}
+    docs = spark.createDataFrame([(name, f"// SPDX-License-Identifier: {name}\nint x;") for name in names], "doc_id string, text string")
+    got = find_licenses(docs).collect()
+    assert {r.doc_id: [(d.label, d.start, d.weight) for d in r.detections] for r in got} == {name: [(label, 0, 1.0)] for name, label in names.items()}
+
+
 def test_rules_and_empty_table(spark):
     assert len(license_rules()) > 200
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
