@@ -23,7 +23,6 @@ from encore.llm.words import word_hashes
 
 PASSAGE_WORDS = 64
 SAMPLE_ROWS = 4096
-SAMPLE_PASSAGES = 64
 SLICE = 1 << 20
 HIDDEN, GATE = 24, 12
 
@@ -131,7 +130,7 @@ def train(bags: list[np.ndarray], y: np.ndarray, epochs: int = 40, batch: int =
 def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality", rows: int = SAMPLE_ROWS) -> AttentionModel:
     """A model from at most ``rows`` labelled documents, chosen by a hash of the id.
 
-    Of a sampled text, SAMPLE_PASSAGES passages spread over its length are used.
+    All passages of a sampled text are used; ``rows`` alone bounds the driver's memory.
     Rows without a label or an id are no examples.  Without any example the
     model is untrained and its scores say nothing.
     """
@@ -143,13 +142,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
         for batch in batches:
             for part, own in text_slices(batch, "text", SLICE):
                 features, counts = encode_passages(own)
-                bags = [b[np.unique(np.linspace(0, len(b) - 1, SAMPLE_PASSAGES).astype(int))].astype(np.float16).tobytes() for b in np.split(features, np.cumsum(counts)[:-1])]
+                bags = [b.astype(np.float16).tobytes() for b in np.split(features, np.cumsum(counts)[:-1])]
                 yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"), pa.array(bags, pa.binary())], ["id", "label", "bag"])
 
     found = sorted(map(tuple, texts.mapInArrow(encode, f"id {texts.schema['id'].dataType.simpleString()}, label int, bag binary").collect()))
     if not found:
         return AttentionModel.fresh()
-    return train([np.frombuffer(b, np.float16).reshape(-1, FEATURES).astype(np.float64) for _, _, b in found], np.array([y for _, y, _ in found], float))
+    return train([np.frombuffer(b, np.float16).reshape(-1, FEATURES) for _, _, b in found], np.array([y for _, y, _ in found], float))
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from encore.llm import quality_model
 from encore.llm.jobs import quality_scores
 from encore.llm.quality_model import FEATURES, AttentionModel, encode_passages, score_quality
 
@@ -43,6 +44,12 @@ def test_accuracy_on_held_out_documents(spark, data_dir):
     assert min(r[1] for r in right) > 0.9
 
 
+def test_long_texts_are_learned_whole(spark, monkeypatch):
+    monkeypatch.setattr(quality_model, "train", lambda bags, y: sorted(map(len, bags)))
+    docs = spark.createDataFrame([(1, "word " * 6400), (2, "one")], "doc_id long, text string")
+    assert quality_model.fit_quality(docs, spark.createDataFrame([(1, 1), (2, 0)], "doc_id long, quality int")) == [1, 100]
+
+
 def test_rows_without_text_or_id(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (None, "a", 0.5), (2, "", 0.5), (2, "", 0.5)], "doc_id long, text string, score double")
     got = score_quality(docs, AttentionModel.fresh()).collect()
