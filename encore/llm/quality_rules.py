@@ -94,6 +94,7 @@ def _over(name: str, condition: str) -> str:
 
 #: How often a rule is expected to drop, abstain and keep among good (True) and bad texts.
 EXPECTED = {True: (0.001, 0.199, 0.8), False: (0.25, 0.15, 0.6)}
+EXPECTED_TEXTS = 100  # so many texts of each kind the expected rates count for
 
 
 @dataclass(frozen=True)
@@ -110,8 +111,8 @@ def weigh_rules(patterns: list[tuple[tuple[int, ...], int]], size: int, rounds:
     A rule's accuracy is how often it drops, abstains and keeps among good
     texts and among bad ones; rules are taken to err independently.  They do
     not quite: junk comes in kinds, each of which trips a few rules and passes
-    the rest.  So the estimates lean on EXPECTED rates, which count as much as
-    the texts themselves.
+    the rest.  So the estimates start from EXPECTED rates, which count as much
+    as EXPECTED_TEXTS texts and fade as there are more.
     """
     total = sum(n for _, n in patterns)
     good, rates = 0.85, {kind: [EXPECTED[kind]] * size for kind in (True, False)}
@@ -127,7 +128,7 @@ def weigh_rules(patterns: list[tuple[tuple[int, ...], int]], size: int, rounds:
         for kind, expected in EXPECTED.items():
             share = [n * (c if kind else 1 - c) for (_, n), c in zip(patterns, chance, strict=True)]
             seen = lambda k, v, share=share: sum(x for (p, _), x in zip(patterns, share, strict=True) if p[k] == v)
-            rates[kind] = [tuple((total * e + seen(k, v)) / (total + sum(share)) for v, e in zip((-1, 0, 1), expected, strict=True)) for k in range(size)]
+            rates[kind] = [tuple((EXPECTED_TEXTS * e + seen(k, v)) / (EXPECTED_TEXTS + sum(share)) for v, e in zip((-1, 0, 1), expected, strict=True)) for k in range(size)]
         good = (4 + sum(n * c for (_, n), c in zip(patterns, chance, strict=True))) / (5 + total)
     return weights
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from math import log
 
 from pyspark.sql import functions as F
 
@@ -60,3 +61,13 @@ def test_rules_that_drop_at_random_weigh_less():
         rows[tuple(-1 if k in tripped or k == 3 and rng.random() < 0.1 else 1 for k in range(4))] += 1
     drops = [drop for drop, _, _ in weigh_rules(list(rows.items()), 4).weights]
     assert max(drops[:3]) < 2 * drops[3] < 0
+
+
+def test_rates_come_from_the_texts():
+    rng = random.Random(5)
+    rows = Counter()
+    for _ in range(20000):
+        drops = 0.7 if rng.random() < 0.1 else 0.02
+        rows[tuple(-1 if rng.random() < drops else 1 for _ in range(5))] += 1
+    weights = weigh_rules(list(rows.items()), 5).weights
+    assert all(abs(drop - log(0.02 / 0.7)) < 0.3 and abs(keep - log(0.98 / 0.3)) < 0.15 for drop, _, keep in weights)
