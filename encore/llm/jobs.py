@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import decontaminate, licenses, near_copies, pieces, quality_model, quality_rules, secrets, wrappers
+from encore.llm import common_lines, decontaminate, filter_audit, licenses, near_copies, pieces, quality_model, quality_rules, secrets, wrappers
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -97,3 +97,14 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of each page and its length."""
     texts = wrappers.extract_main_text(_table(spark, root, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def line_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines each document has and loses to lines that ten documents share, and a digest of what stays."""
+    cleaned = common_lines.drop_common_lines(_table(spark, root, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five filters removes per language, in every order of applying them."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
