@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from encore.llm import common_lines, decontaminate, filter_audit, licenses, near_copies, pieces, quality_model, quality_rules, secrets, wrappers
+from encore.llm import common_lines, decontaminate, filter_audit, licenses, near_copies, phrases, pieces, quality_model, quality_rules, secrets, wrappers
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -105,6 +105,11 @@ def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
 
 
+def phrase_mining(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_table(spark, root, "documents"))
+
+
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
     """What each of five filters removes per language, in every order of applying them."""
     return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
