@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import count
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,14 +32,14 @@ from encore.plans.ranking import global_row_number
 from encore.session import work_dir
 
 LONGEST = 4
-SLICE = 2 << 20  # bytes of text that share a list of words
+SLICE = 4 << 20  # bytes of text that share a list of words
 HELD_GRAMS = 1 << 22  # n-grams that a task counts at once
 RANGE_GRAMS = 1 << 20  # n-grams, repeats included, for which a range is meant
 CHUNK = 1 << 20  # words of a long text taken at once
 BREAK = b"."
 PIECES = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
 
-SLICES = "slice string, lang string, total long, words array<struct<word string, n long>>, codes binary"
+SLICES = "slice long, lang string, total long, words array<struct<word string, n long>>, codes binary"
 FILTERS = "lang string, range long, size int, quotients binary, remainders binary, counts binary"
 
 
@@ -55,6 +57,7 @@ def _code_type(words: int) -> np.dtype:
 
 def _slices(docs: DataFrame) -> DataFrame:
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = count(TaskContext.get().partitionId() << 33)
         for batch in batches:
             for part, texts in text_slices(batch, "text", SLICE):
                 by_lang = defaultdict(list)
@@ -64,7 +67,7 @@ def _slices(docs: DataFrame) -> DataFrame:
                     words, counts, codes = encode_slice(own)
                     if len(words):
                         listed = pa.StructArray.from_arrays([words, pa.array(counts, pa.int64())], ["word", "n"])
-                        row = [[uuid4().hex], [lang], [int(counts.sum())], pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), listed), [codes.astype(_code_type(len(words))).tobytes()]]
+                        row = [[next(number)], [lang], [int(counts.sum())], pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), listed), [codes.astype(_code_type(len(words))).tobytes()]]
                         yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in row], ["slice", "lang", "total", "words", "codes"])
 
     return docs.mapInArrow(encode, SLICES)
@@ -90,7 +93,7 @@ def packed_grams(words: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _counted(encoded: DataFrame, bits: int, range_bits: int) -> DataFrame:
-    """Filters of the n-grams of all slices, from rows (lang, n_words, codes, numbers)."""
+    """Filters of the n-grams of all slices, from rows (lang, n_words, codes, numbers); a number is a word's place in its slice and its id."""
     half = 2 * bits
     rest = half - range_bits
 
@@ -104,14 +107,14 @@ def _counted(encoded: DataFrame, bits: int, range_bits: int) -> DataFrame:
             columns = [[lang] * len(built), ranges[edges[:-1]], pa.array([f.size for f in built], pa.int32()), *[[getattr(f, c) for f in built] for c in ("quotients", "remainders", "counts")]]
             yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["lang", "range", "size", "quotients", "remainders", "counts"])
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
         for batch in batches:
             for k in range(len(batch)):
                 lang, n_words, codes = (batch.column(c)[k].as_py() for c in ("lang", "n_words", "codes"))
-                numbers = batch.column("numbers")[k].values
+                numbers = batch.column("numbers")[k].values.to_numpy()
                 table = np.zeros(n_words + 1, np.uint64)
-                table[numbers.field("place").to_numpy() + 1] = numbers.field("id").to_numpy()
+                table[(numbers >> 32) + 1] = numbers & 0xFFFFFFFF
                 grams = packed_grams(table[np.frombuffer(codes, _code_type(n_words))], bits)
                 held[lang].append(grams)
                 size += len(grams[0])
@@ -122,7 +125,7 @@ def _counted(encoded: DataFrame, bits: int, range_bits: int) -> DataFrame:
         for own in held:
             yield from filters(own, held[own])
 
-    return encoded.mapInArrow(count, FILTERS)
+    return encoded.mapInArrow(count_grams, FILTERS)
 
 
 def _merged(filters: DataFrame, bits: int, range_bits: int, min_count: int) -> DataFrame:
@@ -211,7 +214,7 @@ def mine_phrases(docs: DataFrame, text_column: str = "text", lang_column: str =
     grams = (LONGEST - 1) * (totals.agg(F.sum("n")).first()[0] or 0)
     range_bits = min(2 * bits, max(0, (grams // RANGE_GRAMS).bit_length()))
 
-    numbers = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.struct("place", "id")).alias("numbers"))
+    numbers = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("id"))).alias("numbers"))
     encoded = slices.select("slice", "lang", F.size("words").alias("n_words"), "codes").join(numbers, "slice").select("lang", "n_words", "codes", "numbers")
     filters = _counted(encoded, bits, range_bits).repartition(max(1, (1 << range_bits) // 4), "lang", "range").sortWithinPartitions("lang", "range")
     phrases = _merged(filters, bits, range_bits, min_count).checkpoint()
