@@ -1,6 +1,6 @@
 """Lossless compact counters for packed word n-grams.
 
-A gram of up to four word ids is two halves of 2 x ``bits`` bits.  An
+A gram of word ids is packed into two halves, each of up to 64 bits.  An
 invertible permutation scatters the pair evenly.  The leading bits of the
 result, the quotient, are then stored as a position, in about two bits: one
 mark per entry and one gap per quotient.  The remainder is stored in full, so
@@ -24,17 +24,19 @@ def _mask(bits: int) -> np.uint64:
     return np.uint64((1 << bits) - 1)
 
 
-def scatter(left: np.ndarray, right: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """A one-to-one scrambling of pairs of ``bits``-bit values (a Feistel network)."""
+def scatter(left: np.ndarray, right: np.ndarray, bits: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """A one-to-one scrambling of pairs whose halves have so many ``bits`` (a Feistel network)."""
     for turn in range(TURNS):
-        left, right = right, left ^ (mixed(right + np.uint64(turn)) & _mask(bits))
+        left = left ^ (mixed(right + np.uint64(turn)) & _mask(bits[0]))
+        right = right ^ (mixed(left + np.uint64(turn)) & _mask(bits[1]))
     return left, right
 
 
-def gather(left: np.ndarray, right: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def gather(left: np.ndarray, right: np.ndarray, bits: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
     """Undo :func:`scatter`."""
     for turn in reversed(range(TURNS)):
-        left, right = right ^ (mixed(left + np.uint64(turn)) & _mask(bits)), left
+        right = right ^ (mixed(left + np.uint64(turn)) & _mask(bits[1]))
+        left = left ^ (mixed(right + np.uint64(turn)) & _mask(bits[0]))
     return left, right
 
 

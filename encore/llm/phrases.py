@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import count, pairwise
 from uuid import uuid4
 
 import numpy as np
@@ -31,16 +31,16 @@ from encore.llm.slices import text_slices
 from encore.plans.ranking import global_row_number
 from encore.session import work_dir
 
-LONGEST = 4
+LENGTHS = (2, 3, 4)
 SLICE = 4 << 20  # bytes of text that share a list of words
 HELD_GRAMS = 1 << 22  # n-grams that a task counts at once
-RANGE_GRAMS = 1 << 20  # n-grams, repeats included, for which a range is meant
+RANGE_GRAMS = 1 << 20  # n-grams of one length, repeats included, for which a range is meant
 CHUNK = 1 << 20  # words of a long text taken at once
 BREAK = b"."
 PIECES = bytes.maketrans(b".,;:!?\n\v\f\r", BREAK * 10)
 
 SLICES = "slice long, lang string, total long, words array<struct<word string, n long>>, codes binary"
-FILTERS = "lang string, range long, size int, quotients binary, remainders binary, counts binary"
+FILTERS = "lang string, length int, range long, size int, quotients binary, remainders binary, counts binary"
 
 
 def encode_slice(texts: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -73,39 +73,46 @@ def _slices(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(encode, SLICES)
 
 
-def packed_grams(words: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """All runs of 2 to 4 ``words`` without a zero, as pairs of halves."""
-    words, shift = words.astype(np.uint64), np.uint64(bits)
-    halves: tuple[list, list] = ([], [])
-    for start in range(0, len(words), CHUNK):
-        part = words[start : start + CHUNK + LONGEST - 1]
-        padded = np.r_[part, np.zeros(LONGEST, np.uint64)]
-        w = [padded[k : k + min(CHUNK, len(part))] for k in range(LONGEST)]
-        run = (w[0] > 0) & (w[1] > 0)
-        left, right = w[0] << shift | w[1], np.zeros_like(w[0])
-        for k in range(1, LONGEST):
-            if k > 1:
-                run = run & (w[k] > 0)
-                right = right | w[k] << np.uint64(bits * (LONGEST - 1 - k))
-            halves[0].append(left[run])
-            halves[1].append(right[run])
-    return np.concatenate(halves[0] or [words]), np.concatenate(halves[1] or [words])
+def gram_bits(length: int, bits: int) -> tuple[int, int]:
+    """Bits of the two halves that pack ``length`` word ids of ``bits`` bits."""
+    return (length // 2 + length % 2) * bits, length // 2 * bits
+
+
+def packed_grams(words: np.ndarray, length: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All runs of ``length`` ``words`` without a zero, as pairs of halves."""
+    words, first = words.astype(np.uint64), length // 2 + length % 2
+    starts = max(0, len(words) - length + 1)
+    run, halves = np.ones(starts, bool), [np.zeros(starts, np.uint64), np.zeros(starts, np.uint64)]
+    for k in range(length):
+        word = words[k : k + starts]
+        run &= word > 0
+        halves[k >= first] = halves[k >= first] << np.uint64(bits) | word
+    return halves[0][run], halves[1][run]
+
+
+def unpacked_grams(left: np.ndarray, right: np.ndarray, length: int, bits: int) -> np.ndarray:
+    """One row of word ids per pair of halves."""
+    first, word = length // 2 + length % 2, np.uint64((1 << bits) - 1)
+    places = [(left, first - 1 - k) for k in range(first)] + [(right, length - 1 - k) for k in range(first, length)]
+    return np.stack([half >> np.uint64(bits * k) & word for half, k in places], axis=1).astype(np.int64)
 
 
 def _counted(encoded: DataFrame, bits: int, range_bits: int) -> DataFrame:
     """Filters of the n-grams of all slices, from rows (lang, n_words, codes, numbers); a number is a word's place in its slice and its id."""
-    half = 2 * bits
-    rest = half - range_bits
-
-    def filters(lang: str, grams: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        left, right, counts = added_up(*scatter(*map(np.concatenate, zip(*grams, strict=True)), half))
-        ranges = (left >> np.uint64(rest)).astype(np.int64) if range_bits else np.zeros(len(left), np.int64)
-        inner = left & np.uint64((1 << rest) - 1)
-        edges = np.r_[0, np.flatnonzero(np.diff(ranges)) + 1, len(left)][: None if len(left) else 1]
-        built = [CountingFilter.build(inner[a:b], right[a:b], counts[a:b], rest, half) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-        if built:
-            columns = [[lang] * len(built), ranges[edges[:-1]], pa.array([f.size for f in built], pa.int32()), *[[getattr(f, c) for f in built] for c in ("quotients", "remainders", "counts")]]
-            yield pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], ["lang", "range", "size", "quotients", "remainders", "counts"])
+
+    def filters(held: dict[tuple, list]) -> Iterator[pa.RecordBatch]:
+        for (lang, length), grams in held.items():
+            halves = gram_bits(length, bits)
+            rest = halves[0] - range_bits
+            left, right, counts = added_up(*scatter(*map(np.concatenate, zip(*grams, strict=True)), halves))
+            if len(left):
+                ranges = (left >> np.uint64(rest)).astype(np.int64)
+                inner = left & np.uint64((1 << rest) - 1)
+                edges = np.r_[0, np.flatnonzero(np.diff(ranges)) + 1, len(left)]
+                built = [CountingFilter.build(inner[a:b], right[a:b], counts[a:b], rest, halves[1]) for a, b in pairwise(edges)]
+                stored = {c: pa.array([getattr(f, c) for f in built]) for c in ("quotients", "remainders", "counts")}
+                columns = {"lang": pa.array([lang] * len(built)), "length": pa.array([length] * len(built), pa.int32()), "range": pa.array(ranges[edges[:-1]]), "size": pa.array([f.size for f in built], pa.int32()), **stored}
+                yield pa.RecordBatch.from_pydict(columns)
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
@@ -115,47 +122,45 @@ def _counted(encoded: DataFrame, bits: int, range_bits: int) -> DataFrame:
                 numbers = batch.column("numbers")[k].values.to_numpy()
                 table = np.zeros(n_words + 1, np.uint64)
                 table[(numbers >> 32) + 1] = numbers & 0xFFFFFFFF
-                grams = packed_grams(table[np.frombuffer(codes, _code_type(n_words))], bits)
-                held[lang].append(grams)
-                size += len(grams[0])
-                if size >= HELD_GRAMS:
-                    for own in held:
-                        yield from filters(own, held[own])
-                    held, size = defaultdict(list), 0
-        for own in held:
-            yield from filters(own, held[own])
+                codes = np.frombuffer(codes, _code_type(n_words))
+                for start in range(0, len(codes), CHUNK):
+                    for length in LENGTHS:
+                        grams = packed_grams(table[codes[start : start + CHUNK + length - 1]], length, bits)
+                        held[lang, length].append(grams)
+                        size += len(grams[0])
+                    if size >= HELD_GRAMS:
+                        yield from filters(held)
+                        held, size = defaultdict(list), 0
+        yield from filters(held)
 
     return encoded.mapInArrow(count_grams, FILTERS)
 
 
 def _merged(filters: DataFrame, bits: int, range_bits: int, min_count: int) -> DataFrame:
-    """(lang, phrase, a): n-grams found at least ``min_count`` times, from filters sorted by lang and range in each partition."""
-    half = 2 * bits
-    rest = half - range_bits
-    word = np.uint64((1 << bits) - 1)
+    """(lang, phrase, a): n-grams found at least ``min_count`` times, from filters sorted by lang, length and range in each partition."""
 
     def frequent(key: tuple, held: list) -> Iterator[pa.RecordBatch]:
+        lang, length, place = key
+        halves = gram_bits(length, bits)
         inner, right, counts = added_up(*map(np.concatenate, zip(*held, strict=True)))
         often = counts >= min_count
-        if often.any():
-            left = inner[often] | np.uint64(key[1] << rest if range_bits else 0)
-            left, right = gather(left, right[often], half)
-            words = np.stack([left >> np.uint64(bits), left & word, right >> np.uint64(bits), right & word], axis=1).astype(np.int64)
-            ends = np.r_[0, np.cumsum((words > 0).sum(axis=1))]
-            phrases = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[words > 0]))
-            yield pa.RecordBatch.from_arrays([pa.array([key[0]] * len(words)), phrases, pa.array(counts[often])], ["lang", "phrase", "a"])
+        left = inner[often] | np.uint64(place << halves[0] - range_bits)
+        words = unpacked_grams(*gather(left, right[often], halves), length, bits)
+        phrases = pa.ListArray.from_arrays(pa.array(np.arange(len(words) + 1) * length, pa.int32()), pa.array(words.ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(words), pa.string()), phrases, pa.array(counts[often])], ["lang", "phrase", "a"])
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held, size = None, [], 0
         for batch in batches:
             for k in range(len(batch)):
-                lang, place, *stored = (c[k].as_py() for c in batch.columns)
-                if (lang, place) != key:
+                *own, n, quotients, remainders, counts = (c[k].as_py() for c in batch.columns)
+                if own != key:
                     if held:
                         yield from frequent(key, held)
-                    key, held, size = (lang, place), [], 0
-                held.append(CountingFilter(*stored).entries(rest, half))
-                size += stored[0]
+                    key, held, size = own, [], 0
+                halves = gram_bits(own[1], bits)
+                held.append(CountingFilter(n, quotients, remainders, counts).entries(halves[0] - range_bits, halves[1]))
+                size += n
                 if size >= HELD_GRAMS:
                     held = [added_up(*map(np.concatenate, zip(*held, strict=True)))]
                     size = len(held[0][0]) // 2
@@ -201,7 +206,7 @@ def mine_phrases(docs: DataFrame, text_column: str = "text", lang_column: str =
     spark = docs.sparkSession
     folder = f"{work_dir(spark)}/phrases-{uuid4().hex}"
     rows = docs.select(F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"), F.col(text_column).alias("text"))
-    _slices(rows).write.parquet(folder)
+    _slices(rows).write.option("compression", "zstd").parquet(folder)
     slices = spark.read.schema(SLICES).parquet(folder)
 
     listed = slices.select("slice", "lang", F.posexplode("words").alias("place", "w")).select("slice", "lang", "place", "w.word", "w.n")
@@ -211,16 +216,20 @@ def mine_phrases(docs: DataFrame, text_column: str = "text", lang_column: str =
     bits = max(1, words.count().bit_length())
     if bits > 32:
         raise ValueError("more than 2**32 - 2 frequent words; raise min_count")
-    grams = (LONGEST - 1) * (totals.agg(F.sum("n")).first()[0] or 0)
-    range_bits = min(2 * bits, max(0, (grams // RANGE_GRAMS).bit_length()))
+    grams = (totals.agg(F.sum("n")).first()[0] or 0)
+    range_bits = min(bits, max(0, (grams // RANGE_GRAMS).bit_length()))
 
     numbers = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("slice").agg(F.collect_list(F.shiftleft(F.col("place").cast("long"), 32).bitwiseOR(F.col("id"))).alias("numbers"))
     encoded = slices.select("slice", "lang", F.size("words").alias("n_words"), "codes").join(numbers, "slice").select("lang", "n_words", "codes", "numbers")
-    filters = _counted(encoded, bits, range_bits).repartition(max(1, (1 << range_bits) // 4), "lang", "range").sortWithinPartitions("lang", "range")
+    filters = _counted(encoded, bits, range_bits).repartition(1 << range_bits, "lang", "length", "range").sortWithinPartitions("lang", "length", "range")
     phrases = _merged(filters, bits, range_bits, min_count).checkpoint()
 
-    best = _own_phrases(phrases, _scored(phrases, words), absorbed_percent)
+    scored = _own_phrases(phrases, _scored(phrases, words), absorbed_percent).checkpoint()
     order = [F.col("score").desc(), F.col("a").desc()]
+    # Scores are at most 1,000,000, so a language has few of them; those below the last one needed go before the phrases are ordered.
+    better = F.sum("many").over(Window.partitionBy("lang").orderBy(F.col("score").desc())) - F.col("many")
+    needed = scored.groupBy("lang", "score").agg(F.count("*").alias("many")).withColumn("better", better).where(F.col("better") < top)
+    best = scored.join(needed.groupBy("lang").agg(F.min("score").alias("least")), "lang").where("score >= least").drop("least")
     tied = best.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= top)
     spelt = tied.select("*", F.posexplode("phrase").alias("at", "id")).join(words.select("id", "word"), "id")
     named = spelt.groupBy("lang", "phrase", "a", "l", "r", "score").agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ").alias("text"))

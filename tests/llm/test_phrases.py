@@ -11,7 +11,7 @@ import pytest
 
 from encore.llm import phrases
 from encore.llm.counting_filter import CountingFilter, added_up, gather, scatter
-from encore.llm.phrases import mine_phrases, packed_grams
+from encore.llm.phrases import mine_phrases, packed_grams, unpacked_grams
 
 
 def brute(rows, least, top, percent=80):
@@ -71,17 +71,17 @@ def test_empty_table(spark):
     assert mine_phrases(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
-@pytest.mark.parametrize("bits", [2, 20, 36, 64])
+@pytest.mark.parametrize("bits", [(2, 2), (20, 20), (36, 18), (64, 64)])
 def test_filters_lose_nothing(bits):
-    rng = np.random.default_rng(bits)
-    pairs = rng.integers(0, 1 << min(bits, 63), (2, 5000), dtype=np.uint64)
+    rng = np.random.default_rng(1)
+    pairs = np.stack([rng.integers(0, 1 << min(b, 63), 5000, dtype=np.uint64) for b in bits])
     left, right = scatter(*pairs, bits)
     assert (np.stack(gather(left, right, bits)) == pairs).all()
     left, right, counts = added_up(left, right)
     assert counts.sum() == 5000
     counts[0] = 70_000
-    stored = CountingFilter.build(left, right, counts, bits, bits)
-    for got, put in zip(stored.entries(bits, bits), (left, right, counts), strict=True):
+    stored = CountingFilter.build(left, right, counts, *bits)
+    for got, put in zip(stored.entries(*bits), (left, right, counts), strict=True):
         assert (got == put).all()
 
 
@@ -92,5 +92,6 @@ def test_merging_adds_up_equal_entries():
 
 
 def test_grams_stop_at_breaks():
-    left, right = packed_grams(np.array([1, 2, 3, 0, 4, 5]), 4)
-    assert sorted(zip(left.tolist(), right.tolist(), strict=True)) == [(0x12, 0), (0x12, 0x30), (0x23, 0), (0x45, 0)]
+    words = np.array([1, 2, 3, 4, 0, 5, 6])
+    found = {n: unpacked_grams(*packed_grams(words, n, 4), n, 4).tolist() for n in (2, 3, 4)}
+    assert found == {2: [[1, 2], [2, 3], [3, 4], [5, 6]], 3: [[1, 2, 3], [2, 3, 4]], 4: [[1, 2, 3, 4]]}
