@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.models import churn as churn_model
-from encore.models import recommend, segments, value
-from encore.operators import churn, customers, estimates, geography, hierarchy, products, quality
+from encore.models import recommend, revenue, segments, value
+from encore.operators import assortment, churn, cross_sell, cube, customers, estimates, facts, geography, hierarchy, history, identity
+from encore.operators import products, quality, risk
 from encore.operators.loads import CLEANING_RULES
 from encore.sources.snapshots import SnapshotStore
 from encore.sources.tables import STORE_TABLES, Store, load_store
@@ -37,6 +38,8 @@ RAW_AUDITS: dict[str, Callable[[Store], DataFrame]] = {
     "orphan_reference_audit": quality.orphan_reference_audit,
     "invoice_total_reconciliation": quality.invoice_total_reconciliation,
     "customer_shared_email": quality.customer_shared_email,
+    "customer_identity_resolution": identity.customer_identity_resolution,
+    "invoice_version_history": history.invoice_version_history,
 }
 
 # Reports over the cleaned, deduplicated tables up to the date, which also feeds recency.
@@ -94,6 +97,11 @@ REPORTS: dict[str, Report] = {
     "lifetime_value_forecast": lambda s, d: value.lifetime_value_forecast(s),
     "track_recommendations": lambda s, d: recommend.track_recommendations(s),
     "customer_segment_clusters": lambda s, d: segments.customer_segment_clusters(s),
+    "sales_fact_build": lambda s, d: facts.sales_lines(s),
+    "sales_cube": lambda s, d: cube.sales_cube(s),
+    "cross_sell_rules": lambda s, d: cross_sell.cross_sell_rules(s),
+    "catalogue_abc_classes": lambda s, d: assortment.catalogue_abc_classes(s),
+    "customer_risk_factors": lambda s, d: risk.customer_risk_factors(s),
 }
 
 
@@ -133,6 +141,8 @@ def refresh_reports(spark: SparkSession, source_root: str, target_root: str,
     raw = load_store(spark, source_root)
     clean = clean_snapshot(spark, raw, f"{target_root}/clean")
     frames = {name: audit(raw) for name, audit in RAW_AUDITS.items()}
+    # The forecast needs to know when each invoice arrived.
+    frames["revenue_forecast"] = revenue.revenue_forecast(raw, as_of=day and day.replace(day=1))
     known = up_to(clean, day)
     frames.update({name: report(known, day) for name, report in REPORTS.items()})
     out = SnapshotStore(spark, f"{target_root}/reports")

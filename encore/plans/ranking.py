@@ -105,6 +105,20 @@ def value_ranks(
     )
 
 
+def value_sums(df: DataFrame, value: str, amount: str, name: str, buckets: int | None = None) -> DataFrame:
+    """(``_value``, ``name``): for every distinct ``value`` of ``df``, the sum of ``amount`` over rows with a greater one.
+
+    A prefix scan: sums inside each range of values, on top of the sums of all ranges before it.
+    """
+    values = df.groupBy(value).agg(F.sum(amount).alias("_amount"))
+    sort = [_sort(value, descending=True)]
+    b = _bucketed(values, sort, _bucket_count(df.sparkSession, buckets))
+    offsets = _offsets(b, {"amount": F.sum("_amount")})
+    greater = Window.partitionBy(_BUCKET).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum("_amount").over(greater), F.lit(0)) + F.col("_before_amount")
+    return b.join(F.broadcast(offsets), _BUCKET).select(F.col(value).alias("_value"), total.alias(name))
+
+
 def global_rank(
     df: DataFrame,
     value: str,

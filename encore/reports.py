@@ -12,15 +12,17 @@ folder (``spark.checkpoint.dir``), in a subfolder per job and input.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import churn, customers, estimates, geography, hierarchy, loads, products, quality, refresh
+from encore.operators import assortment, churn, cross_sell, cube, customers, estimates, facts, geography, hierarchy, history, identity
+from encore.operators import loads, products, quality, refresh, risk
 from encore.models import churn as churn_model
-from encore.models import recommend, segments, value
+from encore.models import recommend, revenue, segments, value
 from encore.session import work_dir
 from encore.streaming import ingest
-from encore.sources.tables import load_store, read_table
+from encore.sources.tables import Store, load_store, read_table
 
 
 def job_folder(spark: SparkSession, job: str, root: str) -> str:
@@ -29,300 +31,101 @@ def job_folder(spark: SparkSession, job: str, root: str) -> str:
     return f"{work_dir(spark)}/{job}/{tag}"
 
 
+def over_store(operator: Callable[[Store], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that runs ``operator`` with its default parameters over the tables in a folder."""
 
-# geography
-
-
-def customer_geography(spark: SparkSession, root: str) -> DataFrame:
-    """Customers per (country, state, city); a missing state is shown as 'None'."""
-    return geography.customer_geography(load_store(spark, root))
-
-
-def revenue_by_geography(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue and invoice count per billing (country, state, city)."""
-    return geography.revenue_by_geography(load_store(spark, root))
-
-
-def top_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """The top ``n`` customer names by revenue in each country, ties kept."""
-    return geography.top_customers_by_country(load_store(spark, root))
-
+    def job(spark: SparkSession, root: str) -> DataFrame:
+        return operator(load_store(spark, root))
 
-def country_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer country: mean lines per invoice, spend, buyers, spend per buyer."""
-    return geography.country_purchase_profile(load_store(spark, root))
+    job.__doc__ = operator.__doc__
+    return job
 
 
-def tracks_per_customer_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer country: invoice lines bought per buying customer."""
-    return geography.tracks_per_customer_by_country(load_store(spark, root))
-
-
-def billing_abroad_share(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer country: invoices, and how many were billed to another country."""
-    return geography.billing_abroad_share(load_store(spark, root))
-
-
-def monthly_revenue_trend(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue, invoices and buyers per calendar month, with the change from the month before."""
-    return geography.monthly_revenue_trend(load_store(spark, root))
+# geography
 
 
-def revenue_by_country_year(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue per billing country and year, and the country's share of the year."""
-    return geography.revenue_by_country_year(load_store(spark, root))
+customer_geography = over_store(geography.customer_geography)
+revenue_by_geography = over_store(geography.revenue_by_geography)
+top_customers_by_country = over_store(geography.top_customers_by_country)
+country_purchase_profile = over_store(geography.country_purchase_profile)
+tracks_per_customer_by_country = over_store(geography.tracks_per_customer_by_country)
+billing_abroad_share = over_store(geography.billing_abroad_share)
+monthly_revenue_trend = over_store(geography.monthly_revenue_trend)
+revenue_by_country_year = over_store(geography.revenue_by_country_year)
 
 
 # products
 
 
-def track_sales_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Tracks by sales on invoices billed to ``country``, with a gapped rank."""
-    return products.track_sales_rank(load_store(spark, root))
-
-
-def genre_sales_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Genres by sales on invoices billed to ``country``, ranked without gaps."""
-    return products.genre_sales_rank(load_store(spark, root))
-
-
-def genre_artist_share(spark: SparkSession, root: str) -> DataFrame:
-    """Sales per (genre, artist) on invoices billed to ``country`` as a share of all its line sales."""
-    return products.genre_artist_share(load_store(spark, root))
-
-
-def genre_artist_share_ranked(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`genre_artist_share` with each artist's dense sales rank inside its genre."""
-    return products.genre_artist_share_ranked(load_store(spark, root))
-
-
-def genre_share(spark: SparkSession, root: str) -> DataFrame:
-    """Each genre's share of all line sales on invoices billed to ``country``."""
-    return products.genre_share(load_store(spark, root))
-
-
-def genre_artist_share_abroad(spark: SparkSession, root: str) -> DataFrame:
-    """Sales per (genre, artist) to customers outside ``home``, as a share of sales billed outside it."""
-    return products.genre_artist_share_abroad(load_store(spark, root))
-
-
-def album_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """(album, artist, genre) combinations by sales to customers of ``country``."""
-    return products.album_recommendations(load_store(spark, root))
-
-
-def top_album_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """The first ``n`` rows of :func:`album_recommendations`."""
-    return products.top_album_recommendations(load_store(spark, root))
-
-
-def allocated_track_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Sales per track with each invoice total split over its lines by quantity."""
-    return products.allocated_track_sales(load_store(spark, root))
-
-
-def artist_revenue_allocated(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue per artist with each invoice total split over its lines by quantity."""
-    return products.artist_revenue_allocated(load_store(spark, root))
-
-
-def genre_revenue_allocated(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue per genre with each invoice total split over its lines by quantity."""
-    return products.genre_revenue_allocated(load_store(spark, root))
-
-
-def top_artists_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Best-selling artists per customer country by line revenue, ties kept."""
-    return products.top_artists_by_country(load_store(spark, root))
-
-
-def genre_revenue_by_year(spark: SparkSession, root: str) -> DataFrame:
-    """Line revenue and units per genre and calendar year."""
-    return products.genre_revenue_by_year(load_store(spark, root))
-
-
-def unsold_tracks(spark: SparkSession, root: str) -> DataFrame:
-    """Catalogue tracks that appear on no line of any invoice."""
-    return products.unsold_tracks(load_store(spark, root))
-
-
-def media_type_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Units, line revenue (unit_price x quantity) and distinct tracks per media type."""
-    return products.media_type_sales(load_store(spark, root))
-
-
-def co_purchase_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of different tracks found together in at least ``min_invoices`` invoices."""
-    return products.co_purchase_pairs(load_store(spark, root))
+track_sales_rank = over_store(products.track_sales_rank)
+genre_sales_rank = over_store(products.genre_sales_rank)
+genre_artist_share = over_store(products.genre_artist_share)
+genre_artist_share_ranked = over_store(products.genre_artist_share_ranked)
+genre_share = over_store(products.genre_share)
+genre_artist_share_abroad = over_store(products.genre_artist_share_abroad)
+album_recommendations = over_store(products.album_recommendations)
+top_album_recommendations = over_store(products.top_album_recommendations)
+allocated_track_sales = over_store(products.allocated_track_sales)
+artist_revenue_allocated = over_store(products.artist_revenue_allocated)
+genre_revenue_allocated = over_store(products.genre_revenue_allocated)
+top_artists_by_country = over_store(products.top_artists_by_country)
+genre_revenue_by_year = over_store(products.genre_revenue_by_year)
+unsold_tracks = over_store(products.unsold_tracks)
+media_type_sales = over_store(products.media_type_sales)
+co_purchase_pairs = over_store(products.co_purchase_pairs)
+cross_sell_rules = over_store(cross_sell.cross_sell_rules)
+catalogue_abc_classes = over_store(assortment.catalogue_abc_classes)
+sales_cube = over_store(cube.sales_cube)
 
 
 # customers
 
 
-def customer_sales_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Units and sales per customer, every customer included."""
-    return customers.customer_sales_totals(load_store(spark, root))
-
-
-def yearly_purchase_frequency(spark: SparkSession, root: str) -> DataFrame:
-    """Invoices per customer and calendar year (a NULL date is its own year group)."""
-    return customers.yearly_purchase_frequency(load_store(spark, root))
-
-
-def average_order_value(spark: SparkSession, root: str) -> DataFrame:
-    """Exact mean invoice total per buying customer, rounded half away from zero to the cent."""
-    return customers.average_order_value(load_store(spark, root))
-
-
-def multi_genre_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Customers who bought tracks of at least ``min_genres`` distinct genres."""
-    return customers.multi_genre_customers(load_store(spark, root))
-
-
-def customer_tenure_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Purchase span, invoices, basket size and line-weighted spend per buying customer."""
-    return customers.customer_tenure_segments(load_store(spark, root))
-
-
-def segment_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Long Term versus New customers at invoice grain: frequency, basket and spend."""
-    return customers.segment_comparison(load_store(spark, root))
-
-
-def customer_affinity(spark: SparkSession, root: str) -> DataFrame:
-    """Units and sales per customer, artist and genre; every current invoice counts."""
-    return customers.customer_affinity(load_store(spark, root))
-
-
-def customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
-    """Tenure, invoices, spend, spend per invoice and recency per buying customer."""
-    return customers.customer_lifetime_value(load_store(spark, root))
-
-
-def top_track_per_customer(spark: SparkSession, root: str) -> DataFrame:
-    """Each customer's most-bought track by units (ties: smallest track_id)."""
-    return customers.top_track_per_customer(load_store(spark, root))
-
-
-def customer_rfm_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Recency, frequency and monetary scores from 1 to 5 per buying customer."""
-    return customers.customer_rfm_segments(load_store(spark, root))
-
-
-def support_rep_performance(spark: SparkSession, root: str) -> DataFrame:
-    """Customers, buyers, invoices and revenue per employee (all employees listed)."""
-    return customers.support_rep_performance(load_store(spark, root))
-
-
-def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer country: buyers, buyers with two or more invoices, and their share."""
-    return customers.repeat_purchase_rate(load_store(spark, root))
-
-
-def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
-    """Invoices and revenue per number of lines on the invoice (0 included)."""
-    return customers.basket_size_distribution(load_store(spark, root))
-
-
-def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    """Share of each first-purchase month's customers active in each later month."""
-    return customers.customer_cohort_retention(load_store(spark, root))
+customer_sales_totals = over_store(customers.customer_sales_totals)
+yearly_purchase_frequency = over_store(customers.yearly_purchase_frequency)
+average_order_value = over_store(customers.average_order_value)
+multi_genre_customers = over_store(customers.multi_genre_customers)
+customer_tenure_segments = over_store(customers.customer_tenure_segments)
+segment_comparison = over_store(customers.segment_comparison)
+customer_affinity = over_store(customers.customer_affinity)
+customer_lifetime_value = over_store(customers.customer_lifetime_value)
+top_track_per_customer = over_store(customers.top_track_per_customer)
+customer_rfm_segments = over_store(customers.customer_rfm_segments)
+support_rep_performance = over_store(customers.support_rep_performance)
+repeat_purchase_rate = over_store(customers.repeat_purchase_rate)
+basket_size_distribution = over_store(customers.basket_size_distribution)
+customer_cohort_retention = over_store(customers.customer_cohort_retention)
 
 
 # churn
 
 
-def churn_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Percentage of all customers whose last purchase is before the cut-off."""
-    return churn.churn_rate(load_store(spark, root))
-
-
-def isolated_last_purchase(spark: SparkSession, root: str) -> DataFrame:
-    """Buyers whose last purchase day had no other purchase day in the ``months`` before it."""
-    return churn.isolated_last_purchase(load_store(spark, root))
-
-
-def regional_churn(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer country: customers whose two latest invoices are more than ``gap_days`` apart."""
-    return churn.regional_churn(load_store(spark, root))
-
-
-def customer_return_interval(spark: SparkSession, root: str) -> DataFrame:
-    """Per customer country: the days between a customer's consecutive purchase days."""
-    return churn.customer_return_interval(load_store(spark, root))
-
-
-def churn_risk_ranking(spark: SparkSession, root: str) -> DataFrame:
-    """:func:`regional_churn` ordered from the riskiest country down."""
-    return churn.churn_risk_ranking(load_store(spark, root))
-
-
-def inactive_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Customers with no purchase day in [as_of - months, as_of), never-buyers included."""
-    return churn.inactive_customers(load_store(spark, root))
+churn_rate = over_store(churn.churn_rate)
+isolated_last_purchase = over_store(churn.isolated_last_purchase)
+regional_churn = over_store(churn.regional_churn)
+customer_return_interval = over_store(churn.customer_return_interval)
+churn_risk_ranking = over_store(churn.churn_risk_ranking)
+inactive_customers = over_store(churn.inactive_customers)
+customer_risk_factors = over_store(risk.customer_risk_factors)
 
 
 # quality
 
 
-def employee_null_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Employees with a NULL in any of their fourteen descriptive columns."""
-    return quality.employee_null_audit(load_store(spark, root))
-
-
-def customer_null_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Customers with a NULL in any of their twelve non-key columns."""
-    return quality.customer_null_audit(load_store(spark, root))
-
-
-def track_null_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Tracks with a NULL in any of their eight non-key columns."""
-    return quality.track_null_audit(load_store(spark, root))
-
-
-def employee_fill_nulls(spark: SparkSession, root: str) -> DataFrame:
-    """The employee table with a missing manager set to the sentinel -1."""
-    return quality.employee_fill_nulls(load_store(spark, root))
-
-
-def customer_fill_nulls(spark: SparkSession, root: str) -> DataFrame:
-    """The customer table with missing company, state, phone, postal code and fax filled."""
-    return quality.customer_fill_nulls(load_store(spark, root))
-
-
-def track_fill_nulls(spark: SparkSession, root: str) -> DataFrame:
-    """The track table with a missing composer set to 'Unknown'."""
-    return quality.track_fill_nulls(load_store(spark, root))
-
-
-def album_add_release_year(spark: SparkSession, root: str) -> DataFrame:
-    """The album table widened by a nullable int ``ReleaseYear`` at the end."""
-    return quality.album_add_release_year(load_store(spark, root))
-
-
-def album_listing(spark: SparkSession, root: str) -> DataFrame:
-    """Every album row with its stored columns; ReleaseYear shown as NULL if not stored yet."""
-    return quality.album_listing(load_store(spark, root))
-
-
-def repeated_key_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Key values (first column) found in two or more rows of any store table."""
-    return quality.repeated_key_audit(load_store(spark, root))
-
-
-def orphan_reference_audit(spark: SparkSession, root: str) -> DataFrame:
-    """For each of the nine references between store tables: dangling rows, values and NULLs."""
-    return quality.orphan_reference_audit(load_store(spark, root))
-
-
-def invoice_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
-    """Current invoices whose total differs from the amount of their lines."""
-    return quality.invoice_total_reconciliation(load_store(spark, root))
-
-
-def customer_shared_email(spark: SparkSession, root: str) -> DataFrame:
-    """Customers whose normalised email is shared by at least two customers."""
-    return quality.customer_shared_email(load_store(spark, root))
+employee_null_audit = over_store(quality.employee_null_audit)
+customer_null_audit = over_store(quality.customer_null_audit)
+track_null_audit = over_store(quality.track_null_audit)
+employee_fill_nulls = over_store(quality.employee_fill_nulls)
+customer_fill_nulls = over_store(quality.customer_fill_nulls)
+track_fill_nulls = over_store(quality.track_fill_nulls)
+album_add_release_year = over_store(quality.album_add_release_year)
+album_listing = over_store(quality.album_listing)
+repeated_key_audit = over_store(quality.repeated_key_audit)
+orphan_reference_audit = over_store(quality.orphan_reference_audit)
+invoice_total_reconciliation = over_store(quality.invoice_total_reconciliation)
+customer_shared_email = over_store(quality.customer_shared_email)
+customer_identity_resolution = over_store(identity.customer_identity_resolution)
+invoice_version_history = over_store(history.invoice_version_history)
 
 
 # loads and maintenance (write stored tables under the work folder)
@@ -359,6 +162,11 @@ def album_release_year_migration(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def sales_fact_build(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored table of sold lines with all their details, and read it back."""
+    return facts.build_sales_fact(spark, load_store(spark, root), job_folder(spark, "sales_fact_build", root))
+
+
 # streaming (process every delivery available, then read the stored result)
 
 
@@ -399,55 +207,26 @@ def streaming_customer_recency(spark: SparkSession, root: str) -> DataFrame:
 # estimates
 
 
-def approx_distinct_buyers_per_track(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct buying customers per sold track."""
-    return estimates.approx_distinct_buyers_per_track(load_store(spark, root))
-
-
-def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    """Median, 90th and 99th percentile invoice total per billing country."""
-    return estimates.approx_order_value_quantiles(load_store(spark, root))
-
-
-def approx_top_tracks(spark: SparkSession, root: str) -> DataFrame:
-    """The hundred tracks with the most units sold."""
-    return estimates.approx_top_tracks(load_store(spark, root))
+approx_distinct_buyers_per_track = over_store(estimates.approx_distinct_buyers_per_track)
+approx_order_value_quantiles = over_store(estimates.approx_order_value_quantiles)
+approx_top_tracks = over_store(estimates.approx_top_tracks)
 
 
 # staff hierarchy
 
 
-def employee_reporting_chain(spark: SparkSession, root: str) -> DataFrame:
-    """Managers above every employee, the top employee and the depth."""
-    return hierarchy.employee_reporting_chain(load_store(spark, root))
-
-
-def manager_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Own and team revenue of every employee through the reporting tree."""
-    return hierarchy.manager_revenue_rollup(load_store(spark, root))
+employee_reporting_chain = over_store(hierarchy.employee_reporting_chain)
+manager_revenue_rollup = over_store(hierarchy.manager_revenue_rollup)
 
 
 # learned jobs (Spark ML)
 
 
-def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
-    """Probability of no purchase in the next 180 days for every recent buyer."""
-    return churn_model.churn_prediction(load_store(spark, root))
-
-
-def lifetime_value_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast spend over the coming year for every customer who has bought."""
-    return value.lifetime_value_forecast(load_store(spark, root))
-
-
-def track_recommendations(spark: SparkSession, root: str) -> DataFrame:
-    """Ten unbought tracks per buying customer from implicit-feedback ALS."""
-    return recommend.track_recommendations(load_store(spark, root))
-
-
-def customer_segment_clusters(spark: SparkSession, root: str) -> DataFrame:
-    """K-means segments of buying customers by location, spending and genre mix."""
-    return segments.customer_segment_clusters(load_store(spark, root))
+churn_prediction = over_store(churn_model.churn_prediction)
+lifetime_value_forecast = over_store(value.lifetime_value_forecast)
+track_recommendations = over_store(recommend.track_recommendations)
+customer_segment_clusters = over_store(segments.customer_segment_clusters)
+revenue_forecast = over_store(revenue.revenue_forecast)
 
 
 # the full refresh
