@@ -229,7 +229,7 @@ def mine_phrases(docs: DataFrame, text_column: str = "text", lang_column: str =
     # Scores are at most 1,000,000, so a language has few of them; those below the last one needed go before the phrases are ordered.
     better = F.sum("many").over(Window.partitionBy("lang").orderBy(F.col("score").desc())) - F.col("many")
     needed = scored.groupBy("lang", "score").agg(F.count("*").alias("many")).withColumn("better", better).where(F.col("better") < top)
-    best = scored.join(needed.groupBy("lang").agg(F.min("score").alias("least")), "lang").where("score >= least").drop("least")
+    best = scored.join(needed, ["lang", "score"], "left_semi")
     tied = best.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("place") <= top)
     spelt = tied.select("*", F.posexplode("phrase").alias("at", "id")).join(words.select("id", "word"), "id")
     named = spelt.groupBy("lang", "phrase", "a", "l", "r", "score").agg(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("at", "word"))), lambda x: x["word"]), " ").alias("text"))
