@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from encore.functions import money, percent_half_up
 from encore.functions.numeric import sql_percent_half_up
 from encore.plans.dedup import CURRENT_INVOICES_SQL, UNIQUE_LINES_SQL
-from encore.plans.ranking import global_rank, global_row_number
+from encore.plans.ranking import global_rank, global_row_number, grouped_dense_rank
 from encore.plans.sales import catalogue, lines_with_invoice
+from encore.plans.skew import join_spread
+from encore.session import work_dir
 from encore.sources.tables import Store
 
 
@@ -117,8 +119,7 @@ def genre_artist_share(store: Store, country: str = "USA", with_rank: bool = Fal
     out = _share(named, ["genre", "artist"], _country_total(per_track))
     cols = ["genre", "artist", "genre_sales", "total_sales", "percent_sales"]
     if with_rank:
-        in_genre = Window.partitionBy("genre").orderBy(F.col("genre_sales").desc_nulls_last())
-        out = out.withColumn("genre_rank", F.dense_rank().over(in_genre).cast("bigint"))
+        out = grouped_dense_rank(out, "genre", "genre_sales", "genre_rank")
         cols.append("genre_rank")
     return out.select(*cols).orderBy(F.col("genre_sales").desc_nulls_last(), "genre", "artist")
 
@@ -155,14 +156,20 @@ def genre_artist_share_abroad(store: Store, home: str = "USA") -> DataFrame:
     billing country, so the shares need not add up to 100.  A NULL country
     never passes either test.
     """
-    abroad = _customers_where(store, F.col("country") != F.lit(home))
-    numerator = (
-        _per_track(lines_with_invoice(store, "total", invoices=abroad))
-        .join(catalogue(store), "track_id")
-        .select(F.col("genre_name").alias("genre"), F.col("artist_name").alias("artist"), "sales", F.lit(True).alias("known"))
-    )
-    billed_abroad = store.invoices().where(F.col("billing_country") != F.lit(home))
-    total = _country_total(_per_track(lines_with_invoice(store, "total", invoices=billed_abroad)))
+    from_abroad, billed_abroad = F.col("country") != F.lit(home), F.col("billing_country") != F.lit(home)
+    customers = store.customer.select("customer_id", "country")
+    # Both sums come from one pass over the lines; stored, they are one row per track.
+    work_dir(store.invoice.sparkSession)
+    invoices = join_spread(store.invoices(), customers, "customer_id", by="invoice_id", how="left", counted=store.invoice)
+    per_track = lines_with_invoice(store, "total", "country", "billing_country", invoices=invoices).groupBy("track_id").agg(
+        F.sum(F.when(from_abroad, F.col("total"))).alias("sales"),
+        F.count(F.when(from_abroad, 1)).alias("lines"),
+        F.sum(F.when(billed_abroad, F.col("total"))).alias("billed"),
+    ).checkpoint()
+    numerator = _with_catalogue(per_track, catalogue(store)).select(
+        F.col("genre_name").alias("genre"), F.col("artist_name").alias("artist"), "sales", (F.col("known") & (F.col("lines") > 0)).alias("known")
+    )
+    total = per_track.agg(money(F.sum("billed")).alias("total_sales"))
     return (
         _share(numerator, ["genre", "artist"], total)
         .select("genre", "artist", "genre_sales", "total_sales", "percent_sales")

@@ -127,6 +127,32 @@ def global_rank(
     descending: bool = True,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Add ``name`` = the rank of ``value`` over all rows of ``df`` (see :func:`value_ranks`)."""
+    """Add ``name`` = the rank of ``value`` over all rows of ``df`` (see :func:`value_ranks`).
+
+    The rows are stored first, as both the ranks and the result are made from them.
+    """
+    work_dir(df.sparkSession)
+    df = df.checkpoint()
     ranked = value_ranks(df, value, name, dense=dense, descending=descending, buckets=buckets)
     return df.join(ranked, df[value].eqNullSafe(ranked["_value"])).drop("_value")
+
+
+def grouped_dense_rank(df: DataFrame, group: str, value: str, name: str, buckets: int | None = None) -> DataFrame:
+    """Add ``name`` = 1 + the number of distinct greater values in the row's ``group``; NULL ranks last.
+
+    For few groups of many rows, where a window per group would keep all but a
+    few tasks idle.  Ranges of (group, value) may split a group or hold several;
+    each range counts on from the earlier ones of its group.
+    """
+    work_dir(df.sparkSession)
+    df = df.checkpoint()
+    values = df.select(F.col(group).alias("_group"), F.col(value).alias("_value")).distinct()
+    sort = [F.col("_group").asc_nulls_last(), _sort("_value", descending=True)]
+    b = _bucketed(values, sort, _bucket_count(df.sparkSession, buckets))
+    earlier = Window.partitionBy("_group").orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = b.groupBy("_group", _BUCKET).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(F.col("_group").alias("_of"), F.col(_BUCKET).alias("_in"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy(_BUCKET, "_group").orderBy(sort[1]))
+    same_part = (F.col(_BUCKET) == F.col("_in")) & F.col("_group").eqNullSafe(F.col("_of"))
+    ranked = b.withColumn("_within", within).join(offsets, same_part).select("_group", "_value", (F.col("_within") + F.col("_before")).cast("bigint").alias(name))
+    return df.join(ranked, df[group].eqNullSafe(ranked["_group"]) & df[value].eqNullSafe(ranked["_value"])).drop("_group", "_value")

@@ -72,3 +72,16 @@ def test_sales_tables_are_read_once(report, store):
     plan = _plan(report(store), executed=True)
     assert len(re.findall(r"FileScan parquet.*?/invoice\.parquet", plan)) == 1
     assert len(_line_columns(plan)) <= 1
+
+
+@pytest.mark.parametrize("report", [products.track_sales_rank, products.genre_artist_share_ranked])
+def test_ranked_reports_run_once(report, store):
+    """The ranks and the result both come from stored rows, not from the sales tables."""
+    plan = _plan(report(store), executed=True)
+    assert "Scan ExistingRDD" in plan and "FileScan" not in plan
+    assert not re.search(r"hashpartitioning\(genre#\d+, \d+\)", plan)
+
+
+def test_both_sums_abroad_come_from_stored_tracks(store):
+    plan = _plan(products.genre_artist_share_abroad(store), executed=True)
+    assert "Scan ExistingRDD" in plan and not re.search(r"FileScan parquet.*?/invoice(_line)?\.parquet", plan)
