@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from encore.llm.slices import spread, text_slices
 from encore.llm.words import shingle_hashes, word_hashes
+from encore.session import work_dir
 
 #: Bytes that part words: ASCII without letters and digits.
 BREAKS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -62,8 +63,19 @@ def question_and_answer(text: str) -> tuple[str, str]:
     return (text.strip()[: -len(parts[-1])], parts[-1]) if len(parts) > 1 else (text, text)
 
 
-def index_items(items: list[tuple[object, str]]) -> ItemIndex:
-    """Index of (id, text) items that have any word."""
+@dataclass(frozen=True)
+class Benchmark:
+    """What scores depend on besides an item's own words: figures of all items, and how many hold each of the sorted ``terms``."""
+
+    items: int
+    mean: float
+    longest: int
+    terms: np.ndarray
+    held_by: np.ndarray
+
+
+def index_items(items: list[tuple[object, str]], whole: Benchmark | None = None) -> ItemIndex:
+    """Index of (id, text) items that have any word; they are all there are, or a part of a ``whole`` benchmark."""
     hashes, counts = word_hashes([t.encode() for _, t in items], BREAKS)
     words = np.split(hashes, np.cumsum(counts)[:-1]) if items else []
     held = [k for k, w in enumerate(words) if len(w)]
@@ -71,13 +83,14 @@ def index_items(items: list[tuple[object, str]]) -> ItemIndex:
     if not items:
         return ItemIndex([], 0, np.zeros(0, np.uint64), [], [], *[np.zeros(0)] * 5, [])
     found = [np.unique(w, return_counts=True) for w in words]
-    terms, spread_over = np.unique(np.concatenate([t for t, _ in found]), return_counts=True)
-    rarity = np.log(1 + (len(items) - spread_over + 0.5) / (spread_over + 0.5))
-    mean = sum(map(len, words)) / len(words)
+    terms, held_by = np.unique(np.concatenate([t for t, _ in found]), return_counts=True)
+    whole = whole or Benchmark(len(items), sum(map(len, words)) / len(words), max(map(len, words)), terms, held_by)
+    held_by = whole.held_by[np.searchsorted(whole.terms, terms)]
+    rarity = np.log(1 + (whole.items - held_by + 0.5) / (held_by + 0.5))
     item_terms, item_weights = [], []
     for (own, often), text in zip(found, words, strict=True):
         place = np.searchsorted(terms, own)
-        weight = rarity[place] * often * (K1 + 1) / (often + K1 * (1 - B + B * len(text) / mean))
+        weight = rarity[place] * often * (K1 + 1) / (often + K1 * (1 - B + B * len(text) / whole.mean))
         item_terms.append(place)
         item_weights.append(weight / weight.sum())
     rest, lists, block_terms, block_weights = [], [], [], []
@@ -102,7 +115,7 @@ def index_items(items: list[tuple[object, str]]) -> ItemIndex:
     for _, text in items:
         both, ends = word_hashes([p.encode() for p in question_and_answer(text)], BREAKS)
         parts.append((np.unique(shingle_hashes(both[: ends[0]], SHINGLE)), np.unique(shingle_hashes(both[ends[0] :], SHINGLE))))
-    return ItemIndex([i for i, _ in items], 2 * max(map(len, words)), terms, block_terms, block_weights, np.array(rest), np.cumsum(length) - length, length, table[:, 1].astype(np.int64), table[:, 2], parts)
+    return ItemIndex([i for i, _ in items], 2 * whole.longest, terms, block_terms, block_weights, np.array(rest), np.cumsum(length) - length, length, table[:, 1].astype(np.int64), table[:, 2], parts)
 
 
 def retrieve(index: ItemIndex, words: np.ndarray, counts: np.ndarray) -> dict[tuple[int, int], float]:
@@ -162,13 +175,45 @@ def contained_items(index: ItemIndex, texts: list[bytes]) -> list[tuple[int, int
     return found
 
 
+def _terms(items: DataFrame) -> DataFrame:
+    """(part, term, length): a row for each word of an item, and one without a term that has the item's length."""
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch, "text", SLICE):
+                hashes, counts = word_hashes(texts, BREAKS)
+                for part, words in zip(rows.column("part").to_pylist(), np.split(hashes, np.cumsum(counts)[:-1]), strict=True):
+                    if len(words):
+                        own = [*np.unique(words).astype(np.int64).tolist(), None]
+                        yield pa.RecordBatch.from_arrays([pa.array([part] * len(own), pa.int64()), pa.array(own, pa.int64()), pa.array([len(words)] * len(own), pa.int64())], ["part", "term", "length"])
+
+    return items.select("part", "text").mapInArrow(scan, "part long, term long, length long")
+
+
 def _blocks(benchmark: DataFrame, id_column: str, text_column: str) -> Iterator[ItemIndex]:
-    """Indexes of bounded size that together hold the benchmark; one, unless it is large."""
+    """Indexes of bounded size that together hold the benchmark; one, unless it is large.
+
+    Scores do not depend on the blocks: each gets the figures of the whole
+    benchmark, for its own words.
+    """
     items = benchmark.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("text IS NOT NULL")
     parts = int((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // INDEX_BYTES + 1)
+    items = items.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(parts)))
+    if parts > 1:
+        work_dir(benchmark.sparkSession)
+        terms = _terms(items).checkpoint()
+        count, mean, longest = terms.where("term IS NULL").agg(F.count("*"), F.avg("length"), F.max("length")).first()
+        held_by = terms.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("held_by"))
+        own = terms.select("part", "term").distinct().join(held_by, "term").checkpoint()
     for part in range(parts):
+        whole = None
+        if parts > 1:
+            found = own.where(F.col("part") == part).select("term", "held_by").toPandas()
+            words = found["term"].to_numpy(np.int64).astype(np.uint64)
+            order = np.argsort(words)
+            whole = Benchmark(count, mean, longest, words[order], found["held_by"].to_numpy()[order])
         # Ordered, so that a recomputed block is the same.
-        yield index_items([tuple(r) for r in items.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).orderBy("id", "text").collect()])
+        yield index_items([tuple(r) for r in items.where(F.col("part") == part).orderBy("id", "text").select("id", "text").collect()], whole)
 
 
 def _scan(docs: DataFrame, index: ItemIndex, text_column: str, schema: str, answer: Callable) -> DataFrame:

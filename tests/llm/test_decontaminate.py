@@ -47,9 +47,14 @@ def test_planted_items_are_found(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id long, text string, item int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     order = lambda pairs: sorted(pairs, key=str)
+    scores = []
     for limit in (D.INDEX_BYTES, 1500):
         monkeypatch.setattr(D, "INDEX_BYTES", limit)
-        assert order((r[0], r[1]) for r in D.find_contamination(docs, benchmark).collect()) == order(want)
+        found = D.find_contamination(docs, benchmark).collect()
+        assert order((r[0], r[1]) for r in found) == order(want)
+        scores.append({(r[0], r[1]): r.score for r in found})
+    # Several blocks score like one.
+    assert all(abs(scores[1][pair] - score) < 1e-9 for pair, score in scores[0].items())
     clean = D.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == len(rows) - len(want)
 
