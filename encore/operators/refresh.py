@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from encore.models import churn as churn_model
 from encore.models import recommend, revenue, segments, value
-from encore.operators import assortment, churn, cross_sell, cube, customers, estimates, facts, geography, hierarchy, history, identity
-from encore.operators import products, quality, risk
+from encore.operators import assortment, charts, churn, completeness, cross_sell, cube, customers, estimates, facts, geography, hierarchy, history, identity
+from encore.operators import markets, merging, offers, places, products, profile, quality, risk
 from encore.operators.loads import CLEANING_RULES
 from encore.sources.snapshots import SnapshotStore
 from encore.sources.tables import STORE_TABLES, Store, load_store
@@ -40,6 +40,10 @@ RAW_AUDITS: dict[str, Callable[[Store], DataFrame]] = {
     "customer_shared_email": quality.customer_shared_email,
     "customer_identity_resolution": identity.customer_identity_resolution,
     "invoice_version_history": history.invoice_version_history,
+    "store_table_profile": profile.store_table_profile,
+    "revenue_completeness": completeness.revenue_completeness,
+    "place_name_cleaning": places.place_spellings,
+    "customer_merge_run": merging.merged_customers,
 }
 
 # Reports over the cleaned, deduplicated tables up to the date, which also feeds recency.
@@ -101,6 +105,9 @@ REPORTS: dict[str, Report] = {
     "sales_cube": lambda s, d: cube.sales_cube(s),
     "cross_sell_rules": lambda s, d: cross_sell.cross_sell_rules(s),
     "catalogue_abc_classes": lambda s, d: assortment.catalogue_abc_classes(s),
+    "weekly_track_charts": lambda s, d: charts.weekly_track_charts(s),
+    "album_completion_offers": lambda s, d: offers.album_completion_offers(s),
+    "market_taste_overlap": lambda s, d: markets.market_taste_overlap(s),
     "customer_risk_factors": lambda s, d: risk.customer_risk_factors(s),
 }
 

@@ -16,8 +16,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from encore.operators import assortment, churn, cross_sell, cube, customers, estimates, facts, geography, hierarchy, history, identity
-from encore.operators import loads, products, quality, refresh, risk
+from encore.operators import assortment, charts, churn, completeness, cross_sell, cube, customers, estimates, facts, geography, hierarchy, history, identity
+from encore.operators import loads, markets, merging, offers, places, products, profile, quality, refresh, risk
 from encore.models import churn as churn_model
 from encore.models import recommend, revenue, segments, value
 from encore.session import work_dir
@@ -52,6 +52,7 @@ tracks_per_customer_by_country = over_store(geography.tracks_per_customer_by_cou
 billing_abroad_share = over_store(geography.billing_abroad_share)
 monthly_revenue_trend = over_store(geography.monthly_revenue_trend)
 revenue_by_country_year = over_store(geography.revenue_by_country_year)
+market_taste_overlap = over_store(markets.market_taste_overlap)
 
 
 # products
@@ -76,6 +77,8 @@ co_purchase_pairs = over_store(products.co_purchase_pairs)
 cross_sell_rules = over_store(cross_sell.cross_sell_rules)
 catalogue_abc_classes = over_store(assortment.catalogue_abc_classes)
 sales_cube = over_store(cube.sales_cube)
+weekly_track_charts = over_store(charts.weekly_track_charts)
+album_completion_offers = over_store(offers.album_completion_offers)
 
 
 # customers
@@ -126,6 +129,8 @@ invoice_total_reconciliation = over_store(quality.invoice_total_reconciliation)
 customer_shared_email = over_store(quality.customer_shared_email)
 customer_identity_resolution = over_store(identity.customer_identity_resolution)
 invoice_version_history = over_store(history.invoice_version_history)
+revenue_completeness = over_store(completeness.revenue_completeness)
+store_table_profile = over_store(profile.store_table_profile)
 
 
 # loads and maintenance (write stored tables under the work folder)
@@ -167,6 +172,16 @@ def sales_fact_build(spark: SparkSession, root: str) -> DataFrame:
     return facts.build_sales_fact(spark, load_store(spark, root), job_folder(spark, "sales_fact_build", root))
 
 
+def customer_merge_run(spark: SparkSession, root: str) -> DataFrame:
+    """Write one record per person and the invoices that point at it; the merged customers."""
+    return merging.merge_customers(spark, load_store(spark, root), job_folder(spark, "customer_merge_run", root))
+
+
+def place_name_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    """Write customers and invoices with one spelling per place; the spellings replaced."""
+    return places.clean_place_names(spark, load_store(spark, root), job_folder(spark, "place_name_cleaning", root))
+
+
 # streaming (process every delivery available, then read the stored result)
 
 
