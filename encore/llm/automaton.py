@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
+LEAST_LANE = 64  # bytes between the cuts of a stretch without settled places
 SEPARATOR = 0xFF  # never part of UTF-8 text, so no rule can match across it
 
 
@@ -153,8 +154,8 @@ class Automaton:
 
     State 0 is the start; states from ``accepting`` on accept, and ``rules``
     gives the accepted rules of those as bits.  ``settled[a, b]`` says that the
-    automaton is back in its start state after bytes of these classes,
-    whatever came before: no match reaches across such a place.
+    automaton is back in its start state after the bytes a and b, whatever came
+    before: no match reaches across such a place.
     """
 
     byte_class: np.ndarray
@@ -167,29 +168,62 @@ class Automaton:
     def events(self, text: np.ndarray, lanes: int = 4096) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Accepting positions of ``text``, their rule bits, and the places where it is settled.
 
-        The text is cut into lanes at settled places; all lanes step through
-        the transition array side by side.
+        The text is cut into lanes that step through the transition array side
+        by side.  Cuts are at settled places, where a lane starts in the start
+        state.  Inside a stretch without any, such as encoded data, lanes first
+        guess that, and those that really start in another state are run again.
         """
         kinds = self.byte_class[text]
-        places = np.flatnonzero(self.settled[kinds[:-1], kinds[1:]]) + 2
-        cuts = places[np.searchsorted(places, np.arange(1, lanes) * len(text) // lanes).clip(max=len(places) - 1)] if len(places) else places
-        starts = np.unique(np.concatenate([[0], cuts[cuts < len(text)]]))
+        places = np.flatnonzero(self.settled[text[:-1], text[1:]]) + 2
+        even = np.arange(1, lanes) * len(text) // lanes
+        cuts = np.append(places, 2 * len(text))[np.searchsorted(places, even)]
+        cuts = np.where(cuts - even > max(LEAST_LANE, len(text) // lanes), even // LEAST_LANE * LEAST_LANE, cuts)
+        starts = np.unique(np.append(0, cuts[cuts < len(text)]))
         lengths = np.diff(np.append(starts, len(text)))
+        guessed = ~np.isin(starts, np.append(0, places))
+        leaving, hits = self._run(kinds, starts, lengths, np.zeros(len(starts), np.int32))
+        if guessed.any():
+            entry = self._entries(kinds, starts, lengths, guessed, leaving)
+            wrong = np.flatnonzero(entry)
+            hits = [(lane[keep], at[keep], bits[keep]) for lane, at, bits in hits for keep in [entry[lane] == 0]]
+            hits += self._run(kinds, starts[wrong], lengths[wrong], entry[wrong])[1] if len(wrong) else []
+        if not hits:
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), places
+        return np.concatenate([at for _, at, _ in hits]), np.concatenate([bits for _, _, bits in hits]), places
+
+    def _entries(self, kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, guessed: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+        """The state in which each lane really starts; ``leaving`` are the ends of lanes begun in the start state.
+
+        A state that one lane hands to the next often passes through many, so
+        it is tried on all later guessed lanes at once.
+        """
+        ends, state, entry = {0: leaving}, 0, np.zeros(len(starts), np.int32)
+        for lane, guess in enumerate(guessed.tolist()):
+            state = state if guess else 0
+            if state not in ends:
+                later = lane + np.flatnonzero(guessed[lane:])
+                ends[state] = np.zeros(len(starts), np.int32)
+                ends[state][later] = self._run(kinds, starts[later], lengths[later], np.full(len(later), state, np.int32))[0]
+            entry[lane] = state
+            state = int(ends[state][lane])
+        return entry
+
+    def _run(self, kinds: np.ndarray, starts: np.ndarray, lengths: np.ndarray, entry: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """The state in which each lane ends, and (lane, position, rule bits) of what it accepts."""
         order = np.argsort(-lengths, kind="stable")
-        starts, lengths = starts[order], lengths[order]
+        starts, lengths, state = starts[order], lengths[order], entry[order]
         live = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
-        state = np.zeros(len(starts), np.int32)
-        bound, at, bits = self.accepting * self.classes, [], []
+        bound, hits = self.accepting * self.classes, []
         for step in range(lengths[0]):
             n = live[step]
-            state = self.moves[state[:n] + kinds[starts[:n] + step]]
-            if state.max() >= bound:
-                hit = np.flatnonzero(state >= bound)
-                at.append(starts[hit] + step)
-                bits.append(self.rules[state[hit] // self.classes - self.accepting])
-        if not at:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), places
-        return np.concatenate(at), np.concatenate(bits), places
+            now = self.moves[state[:n] + kinds[starts[:n] + step]]
+            state[:n] = now
+            if now.max() >= bound:
+                hit = np.flatnonzero(now >= bound)
+                hits.append((order[hit], starts[hit] + step, self.rules[now[hit] // self.classes - self.accepting]))
+        leaving = np.empty_like(state)
+        leaving[order] = state
+        return leaving, hits
 
 
 def compile_rules(patterns: list[tuple[str, bool]]) -> Automaton:
@@ -245,4 +279,4 @@ def compile_rules(patterns: list[tuple[str, bool]]) -> Automaton:
     settled = np.zeros((classes, classes), bool)
     for k in range(classes):
         settled[k] = (table[np.unique(table[:, k])] == 0).all(axis=0)
-    return Automaton(byte_class, classes, (table * classes).ravel(), accepting, accepts[accepting:], settled)
+    return Automaton(byte_class, classes, (table * classes).ravel(), accepting, accepts[accepting:], settled[np.ix_(byte_class, byte_class)])

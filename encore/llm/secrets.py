@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 import numpy as np
@@ -60,7 +60,9 @@ SPANS = "array<struct<kind:string,start:bigint,end:bigint>>"
 @cache
 def _compiled(rules: tuple[SecretRule, ...]):
     spans = [re.compile(r.span.encode(), re.IGNORECASE if r.any_case else 0) for r in rules]
-    return compile_rules([(r.detect, r.any_case) for r in rules]), spans
+    automaton, whole = (compile_rules([(pattern, r.any_case) for pattern, r in zip(patterns, rules, strict=True)]) for patterns in ([r.detect for r in rules], [r.span for r in rules]))
+    # A stretch may only end where no rule's span goes on, even if its detection is over.
+    return replace(automaton, settled=automaton.settled & whole.settled), spans
 
 
 def secret_spans(texts: list[bytes], rules: tuple[SecretRule, ...] = SECRET_RULES) -> dict[int, list[tuple[int, int, int]]]:

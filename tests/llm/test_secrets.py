@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
 from encore.llm.jobs import secret_scan
 from encore.llm.secrets import SECRET_RULES, find_secrets, redact_secrets, secret_spans
@@ -47,6 +48,26 @@ def test_random_texts_equal_plain_expressions():
         assert [(a, SECRET_RULES[k].kind, b) for a, k, b in got.get(i, [])] == want
 
 
+def test_one_rule_alone_finds_what_all_find():
+    text = b"x ghp_" + b"Ab1" * 14 + b" AKIA" + b"Q7" * 8 + b" and xoxb-" + b"12-ab" * 4 + b" end"
+    everything = secret_spans([text])[0]
+    assert len(everything) == 3
+    for rank, rule in enumerate(SECRET_RULES):
+        alone = secret_spans([text], (rule,)).get(0, [])
+        assert [(a, b) for a, _, b in alone] == [(a, b) for a, k, b in everything if k == rank]
+
+
+def test_long_runs_without_a_break():
+    rng = random.Random(3)
+    noise = "".join(rng.choices("ABCDEFabcdef0123456789xyzQ", k=1_000_000))
+    texts = [noise, "token=" + noise[:300_000], noise[:5000] + "0a" * 40_000 + "AKIA" + "Q7" * 9, "f" * 100_001]
+    began = time.process_time()
+    got = secret_spans([t.encode() for t in texts])
+    assert time.process_time() - began < 5
+    for i, t in enumerate(texts):
+        assert [(SECRET_RULES[k].kind, a, b) for a, k, b in got.get(i, [])] == plain(t)
+
+
 def test_redaction_leaves_no_secret(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string")
     clean = {r.doc_id: r.text for r in redact_secrets(docs).collect()}
