@@ -67,9 +67,11 @@ PLAIN = (
     ("mit", "mit", "(?:the )?mit license"),
     ("mit", "permission is hereby granted free of charge", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "isc", "(?:the )?isc license"),
+    ("isc", "permission to use copy modify", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
     ("bsd", "bsd", "(?:the )?(?:(?:[234]|two|three|four) clause )?bsd license"),
     ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification"),
     ("zlib", "zlib", "(?:the )?zlib license"),
+    ("zlib", "permission is granted to anyone", "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely"),
     ("unlicense", "unlicense", "(?:the )?unlicense"),
     ("wtfpl", "what the", "do what the f[a-z]+ you want to public license"),
     ("cc0", "cc0", "cc0(?: 1 0)?"),
@@ -92,6 +94,7 @@ SPDX_PLAIN = (
 
 COMMONS = tuple(product(("", "nc", "nd", "sa", "nc nd", "nc sa"), ("1.0", "2.0", "2.5", "3.0", "4.0")))
 COMMONS_WORDS = {"nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s?(?: works)?", "sa": "share ?alike"}
+PUBLISHED = "as published by the free software foundation(?: inc)? (?:either )?version"  # in file headers, before the version
 GRANT = "(?:(?:licensed|released|distributed|available|published) under (?:the )?(?:terms of )?(?:the )?)?"
 
 
@@ -106,6 +109,8 @@ def license_rules() -> tuple[LicenseRule, ...]:
         for version in versions.split():
             rules.append(LicenseRule(f"{label}-{version}", keyword, f"{GRANT}{name} (?:version |v ?){_words(version)}(?: 0)? or (?:any later|later)(?: version)?", 0.95))
             rules.append(LicenseRule(f"{label}-{version}", keyword, f"{GRANT}{name} (?:version |v ?)?{_words(version)}", 0.95))
+            if keyword == "general public license":
+                rules.append(LicenseRule(f"{label}-{version}", keyword, f"{GRANT}{name} {PUBLISHED} {_words(version)}(?: of the license)?(?: or at your option any later version)?", 0.95))
             rules.append(LicenseRule(f"{label}-{version}", "spdx", f"spdx license identifier {label} {_words(version)}(?: only| or later)?", 1.0))
         rules.append(LicenseRule(label, keyword, f"{GRANT}{name}", 0.8))
     for parts, version in COMMONS:

@@ -48,6 +48,23 @@ def test_spdx_names_without_versions(spark):
     assert {r.doc_id: [(d.label, d.start, d.weight) for d in r.detections] for r in got} == {name: [(label, 0, 1.0)] for name, label in names.items()}
 
 
+def test_usual_headers_and_licence_texts(spark):
+    header = "it under the terms of the GNU{} General Public License as published by\n * the Free Software Foundation, either version {} of the License, or\n * (at your option) any later version."
+    texts = {
+        "gpl-3": header.format("", 3), "lgpl-2.1": header.format(" Lesser", 2.1), "agpl-3": header.format(" Affero", 3),
+        "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    }
+    got = find_licenses(spark.createDataFrame(list(texts.items()), "doc_id string, text string")).collect()
+    assert {r.doc_id: [d.label for d in r.detections if not d.inner] for r in got} == {label: [label] for label in texts}
+
+
+def test_very_long_and_repeated_rows(spark):
+    long = "word " * 200_000 + "licensed under CC BY 4.0" + " word" * 200_000
+    rows = find_licenses(spark.createDataFrame([(1, long), (2, "cc by"), (2, "cc by")], "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [(r.n_words, [(d.label, d.start) for d in r.detections]) for r in rows] == [(400_006, [("cc-by-4.0", 200_000), ("cc-by", 200_002)]), *[(2, [("cc-by", 0)])] * 2]
+
+
 def test_rules_and_empty_table(spark):
     assert len(license_rules()) > 200
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0
