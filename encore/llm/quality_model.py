@@ -23,6 +23,7 @@ from encore.llm.words import word_hashes
 
 PASSAGE_WORDS = 64
 SAMPLE_ROWS = 4096
+SAMPLE_BYTES = 1 << 28  # of text, which take about twice as much memory as features
 SLICE = 1 << 20
 HIDDEN, GATE = 24, 12
 
@@ -127,16 +128,31 @@ def train(bags: list[np.ndarray], y: np.ndarray, epochs: int = 40, batch: int =
     return model
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality", rows: int = SAMPLE_ROWS) -> AttentionModel:
-    """A model from at most ``rows`` labelled documents, chosen by a hash of the id.
+def within(sizes: list[tuple], volume: int) -> list[tuple]:
+    """(id, label) of the (id, label, size) rows that fit into ``volume``, taken in order."""
+    taken = []
+    for key, label, size in sizes:
+        if size <= volume:
+            volume -= size
+            taken.append((key, label))
+    return taken
 
-    All passages of a sampled text are used; ``rows`` alone bounds the driver's memory.
+
+def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "quality", rows: int = SAMPLE_ROWS, volume: int = SAMPLE_BYTES) -> AttentionModel:
+    """A model from at most ``rows`` labelled documents with at most ``volume`` bytes of text, chosen by a hash of the id.
+
+    All passages of a sampled text are used.  A text that would take the sample
+    beyond ``volume`` is left out whole, so both bounds hold on the driver.
     Rows without a label or an id are no examples.  Without any example the
     model is untrained and its scores say nothing.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")).where("id IS NOT NULL AND label IS NOT NULL").dropDuplicates(["id"])
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(rows)
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(chosen), "id").select("id", "label", "text")
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sizes = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("size"))
+    taken = within(sizes.orderBy(F.xxhash64("id"), "id").collect(), volume)
+    sample = docs.sparkSession.createDataFrame(taken, sizes.drop("size").schema)
+    texts = texts.join(F.broadcast(sample), "id").select("id", "label", "text")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from math import exp, log
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -168,13 +169,17 @@ def judge_quality(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def keep_good(docs: DataFrame, text_column: str = "text", rules: tuple[QualityRule, ...] = QUALITY_RULES) -> DataFrame:
-    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns.
+
+    Null, empty and short texts go; of repeated rows all stay or none.  Rows are
+    written to the shared folder with their measures, as the rules can only be
+    weighed once all texts are measured.
+    """
     own = "measures"
-    while any(c.startswith(own) for c in docs.columns):
+    while own in docs.columns or any(c.startswith(f"{own}_") for c in docs.columns):
         own += "_"
-    work_dir(docs.sparkSession)
-    measured = measure_texts(docs.select(text_column), text_column, own).select(own).checkpoint()
+    folder = f"{work_dir(docs.sparkSession)}/measured-{uuid4().hex}"
+    measure_texts(docs, text_column, own).write.parquet(folder)
+    measured = docs.sparkSession.read.parquet(folder)
     chance = probability(learn_weights(measured, rules, own), rules, own)
-    # The row number keeps Spark from moving the condition below the measures, where it would work them out anew at each mention.
-    rows = measure_texts(docs, text_column, own).withColumn(f"{own}_row", F.monotonically_increasing_id())
-    return rows.where((F.col(f"{own}_row") >= 0) & ~hard_failure(own) & (chance >= 0.5)).drop(own, f"{own}_row")
+    return measured.where(~hard_failure(own) & (chance >= 0.5)).drop(own)

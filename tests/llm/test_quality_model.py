@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from encore.llm import quality_model
 from encore.llm.jobs import quality_scores
-from encore.llm.quality_model import FEATURES, AttentionModel, encode_passages, score_quality
+from encore.llm.quality_model import FEATURES, AttentionModel, encode_passages, score_quality, within
 
 
 def test_gradient_equals_differences():
@@ -55,3 +55,7 @@ def test_rows_without_text_or_id(spark):
     got = score_quality(docs, AttentionModel.fresh()).collect()
     assert len(got) == 4 and all(0 <= r.score <= 1 for r in got)
     assert score_quality(docs.where("false"), AttentionModel.fresh()).count() == 0
+
+
+def test_sample_keeps_within_its_volume():
+    assert within([(1, 0, 5), (2, 1, 9), (3, 1, 4), (4, 0, 0)], 9) == [(1, 0), (3, 1), (4, 0)]
