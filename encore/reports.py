@@ -20,6 +20,7 @@ from encore.operators import assortment, charts, churn, completeness, cross_sell
 from encore.operators import loads, markets, merging, offers, places, products, profile, quality, refresh, risk
 from encore.models import churn as churn_model
 from encore.models import recommend, revenue, segments, value
+from encore.plans.changes import stored_invoices
 from encore.session import work_dir
 from encore.streaming import ingest
 from encore.sources.tables import Store, load_store, read_table
@@ -185,38 +186,36 @@ def place_name_cleaning(spark: SparkSession, root: str) -> DataFrame:
 # streaming (process every delivery available, then read the stored result)
 
 
-def _stream_job(spark: SparkSession, root: str, job: str, stream: DataFrame, step, table: str, schema) -> DataFrame:
+def _stream_job(spark: SparkSession, root: str, job: str, stream: DataFrame, step, result) -> DataFrame:
     state = job_folder(spark, job, root)
-    store = ingest.run_to_end(stream, state, f"{state}/_checkpoint", step)
-    return store.read_or(table, spark.createDataFrame([], schema))
+    return result(ingest.run_to_end(stream, state, f"{state}/_checkpoint", step))
 
 
 def streaming_invoice_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the stored current-invoice table up to date from the invoice stream."""
+    """Keep the stored invoices up to date from the invoice stream; their current versions."""
     stream = ingest.file_stream(spark, root, "invoice", "invoice.parquet")
-    return _stream_job(spark, root, "streaming_invoice_ingest", stream, ingest.invoice_ingest_step, "invoice",
-                       read_table(spark, root, "invoice").schema)
+    return _stream_job(spark, root, "streaming_invoice_ingest", stream, ingest.invoice_ingest_step, stored_invoices)
 
 
 def streaming_country_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue and invoices per billing country, kept from the invoice stream."""
     stream = ingest.file_stream(spark, root, "invoice", "invoice.parquet")
     return _stream_job(spark, root, "streaming_country_daily_revenue", stream, ingest.country_daily_revenue_step,
-                       "daily_revenue", "billing_country string, day date, revenue decimal(38,2), invoices bigint")
+                       ingest.country_daily_revenue)
 
 
 def streaming_track_hourly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Units and lines per track and hour of sale, joining the line and invoice streams."""
     stream = ingest.sales_event_stream(spark, root, "invoice.parquet", "invoice_line.parquet")
     return _stream_job(spark, root, "streaming_track_hourly_sales", stream, ingest.track_hourly_sales_step,
-                       "hourly_sales", "track_id bigint, hour timestamp_ntz, units bigint, lines bigint")
+                       ingest.track_hourly_sales)
 
 
 def streaming_customer_recency(spark: SparkSession, root: str) -> DataFrame:
     """First and last purchase time and invoice count per customer, kept from the invoice stream."""
     stream = ingest.file_stream(spark, root, "invoice", "invoice.parquet")
-    return _stream_job(spark, root, "streaming_customer_recency", stream, ingest.customer_recency_step, "recency",
-                       "customer_id bigint, first_purchase timestamp_ntz, last_purchase timestamp_ntz, invoices bigint")
+    return _stream_job(spark, root, "streaming_customer_recency", stream, ingest.customer_recency_step,
+                       ingest.customer_recency)
 
 
 # estimates
