@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from encore.llm.slices import text_slices
 from encore.llm.words import mixed, shingle_sets
 from encore.plans.components import connected_components
+from encore.plans.skew import join_spread
 from encore.session import work_dir
 
 SKETCH = 48
@@ -80,7 +81,7 @@ def _candidates(classes: DataFrame, similarity: float) -> DataFrame:
     room = F.col("part") + 1 - (F.col("held") - F.size("values"))
     listed = shared.where(room > 0).select("node", F.explode(F.slice("values", 1, room)).alias("v")).select("node", "v.value").checkpoint()
     first = listed.groupBy("value").agg(F.min(F.struct(F.xxhash64("node").alias("rank"), "node"))["node"].alias("family"), F.count("*").alias("n")).where("n > 1")
-    return listed.join(first, "value").select("node", "family").distinct()
+    return join_spread(listed, first, "value", by="node").select("node", "family").distinct()
 
 
 def _similar_pairs(sets: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
@@ -183,7 +184,8 @@ def near_copy_groups(docs: DataFrame, id_column: str = "doc_id", text_column: st
     parts = volumes.groupBy("family").agg(F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1")
     block = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     meetings = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = volumes.join(parts, "family").select("node", "id", "family", block.alias("own"), meetings.alias("other"))
+    # A large family is dealt out over several tasks before it learns its number of blocks.
+    dealt = join_spread(volumes, parts, "family", by="node", counted=families).select("node", "id", "family", block.alias("own"), meetings.alias("other"))
     key = F.concat_ws("-", "family", F.least("own", "other"), F.greatest("own", "other"))
     members = rows.join(dealt.select("node", "id", key.alias("key")), "id").select("key", "node", "text")
     links = _links(members.repartition("key").sortWithinPartitions("key"), width, similarity)
