@@ -137,16 +137,23 @@ def up_to(store: Store, day: dt.date | None) -> Store:
     return store.with_tables(invoice=store.invoice.where(date.isNull() | (date.cast("date") <= F.lit(day))))
 
 
+def known_by(raw: Store, day: dt.date | None) -> Store:
+    """The store without invoice rows that arrived after ``day``, so later corrections do not show."""
+    if day is None:
+        return raw
+    return raw.with_tables(invoice=raw.invoice.where(F.col("loaded_at").cast("date") <= F.lit(day)))
+
+
 def refresh_reports(spark: SparkSession, source_root: str, target_root: str,
                     as_of: dt.date | str | None = None) -> DataFrame:
     """Run the whole refresh; returns (report, rows) for every table written.
 
-    Reports for a past ``as_of`` leave out later invoices; the audits cover
-    everything delivered.
+    Reports for a past ``as_of`` leave out invoices and corrections that came
+    later; the audits cover everything delivered.
     """
     day = dt.date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
     raw = load_store(spark, source_root)
-    clean = clean_snapshot(spark, raw, f"{target_root}/clean")
+    clean = clean_snapshot(spark, known_by(raw, day), f"{target_root}/clean")
     frames = {name: audit(raw) for name, audit in RAW_AUDITS.items()}
     # The forecast needs to know when each invoice arrived.
     frames["revenue_forecast"] = revenue.revenue_forecast(raw, as_of=day and day.replace(day=1))
