@@ -12,12 +12,13 @@ that say what they are (menus, adverts, comments and so on).
 from __future__ import annotations
 
 import re
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -51,7 +52,6 @@ TOKEN = re.compile(
 NAME = re.compile(r"""\b(class|id)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 ALIKE = 0.9  # likeness of skeletons from one template
 MOST_TEMPLATES = 16  # of a host; pages of rarer ones are aligned with the nearest of these
-MOST_CELLS = 1_000_000  # of all grids in one tree matching; siblings beyond it are paired in order
 ARTICLE_CHARS = 60  # a shorter text may repeat on pages that say little else
 FEWEST_PAGES = 3  # on fewer pages, equal text proves no template
 CONSTANT = 0.9  # a text on this share of a slot's pages is boilerplate; single odd pages do not make it content
@@ -187,6 +187,53 @@ def skeleton(page: Page) -> tuple[str, list[int]]:
     return "\n".join(lines), place
 
 
+class Level:
+    """The lines of one depth of a skeleton, with what siblings are compared by."""
+
+    def __init__(self) -> None:
+        self.nodes: list[int] = []
+        self.labels: list[str] = []
+        self.parents: list[int] = []  # places in the level above
+
+
+    def settle(self, above: int, top: int) -> None:
+        """Fix the rows of siblings once all lines are known: the ``above`` lines of the level above have one each."""
+        starts = np.searchsorted(self.parents, np.arange(above + 1))
+        self.starts = starts.tolist()
+        self.filled = np.flatnonzero(np.diff(starts))  # lines with children
+        self.first = starts[self.filled]
+        self.last = starts[self.filled + 1] - 1
+        self.base = np.array(self.parents) * top
+        self.tags = np.array([_kind(x) for x in self.labels])
+        self.names = np.array([_hash(x) for x in self.labels])
+
+    def worth(self, label: str) -> tuple[np.ndarray, np.ndarray]:
+        """Which nodes ``label`` may match, and what that is worth."""
+        able = (self.tags == _kind(label)).astype(np.int64)
+        return able, able + (self.names == _hash(label))
+
+
+@lru_cache(maxsize=4096)
+def _kind(label: str) -> int:
+    """Nodes of one kind may match: they have the same tag, and both or neither are content."""
+    return _hash(label.partition(".")[0]) // 2 * 2 + is_apart(label)
+
+
+def _levels(lines: list[str], top: int) -> list[Level]:
+    levels: list[Level] = []
+    for n, line in enumerate(lines):
+        depth, _, label = line.partition(" ")
+        if int(depth) == len(levels):
+            levels.append(Level())
+        level = levels[int(depth)]
+        level.nodes.append(n)
+        level.labels.append(label)
+        level.parents.append(len(levels[int(depth) - 1].nodes) - 1 if int(depth) else 0)
+    for depth, level in enumerate(levels):
+        level.settle(len(levels[depth - 1].nodes) if depth else 1, top)
+    return levels
+
+
 @lru_cache(maxsize=256)
 def match_trees(one: str, other: str) -> dict[int, int]:
     """Simple tree matching: lines of ``one`` with their partners in ``other``.
@@ -195,66 +242,72 @@ def match_trees(one: str, other: str) -> dict[int, int]:
     class and id count twice, so names that differ from page to page do not
     keep containers apart.  What is no content matches only its like.
 
-    The best pairing of siblings takes a grid of all their pairs.  Once the
-    grids have MOST_CELLS, further siblings are paired in order, by label.
+    Each node of ``one`` is held against all nodes of its depth in ``other`` at
+    once.  Only the steps of the best pairings are kept, two bits for each pair.
     """
-    trees = []
-    for text in (one, other):
-        labels, children, path = [], [], []
-        for n, line in enumerate(text.split("\n")):
-            depth, _, label = line.partition(" ")
-            labels.append(label)
-            children.append([])
-            path[int(depth) :] = [n]
-            if len(path) > 1:
-                children[path[-2]].append(n)
-        trees.append((labels, children))
-    (labels, children), (labels2, children2) = trees
-
-    worth = lambda x, y: 2 if x == y else int(x.partition(".")[0] == y.partition(".")[0] and is_apart(x) == is_apart(y))
-    # Pairs that may match, parents first; the grids of their children are filled from the leaves up.
-    able, cells = [(0, 0)], 0
-    ordered: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    for a, b in able:
-        cells += len(children[a]) * len(children2[b])
-        if cells > MOST_CELLS:
-            partners: dict[str, deque[int]] = {}
-            for y in children2[b]:
-                partners.setdefault(labels2[y], deque()).append(y)
-            ordered[a, b] = [(x, partners[labels[x]].popleft()) for x in children[a] if partners.get(labels[x])]
-            able += ordered[a, b]
-        else:
-            able += [(x, y) for x in children[a] for y in children2[b] if worth(labels[x], labels2[y])]
-    grids: dict[tuple[int, int], list[list[int]]] = {}
-    for a, b in reversed(able):
-        if (a, b) in ordered:
-            grids[a, b] = [[sum(2 + grids[pair][-1][-1] for pair in ordered[a, b])]]
-            continue
-        rows = [[0] * (len(children2[b]) + 1)]
-        for x in children[a]:
-            row = [0]
-            for k, y in enumerate(children2[b]):
-                own = worth(labels[x], labels2[y]) + grids[x, y][-1][-1] if (x, y) in grids else 0
-                row.append(max(row[k], rows[-1][k + 1], rows[-1][k] + own))
-            rows.append(row)
-        grids[a, b] = rows
-
-    pairs, todo = {}, [(0, 0)]
+    lines = one.split("\n")
+    levels = _levels(other.split("\n"), 2 * len(lines) + 2)  # rows of siblings are kept apart by more than any score
+    labels = [line.partition(" ")[2] for line in lines]
+    children: list[list[int]] = [[] for _ in lines]
+    # Per open node the best scores of its children so far, against each row of siblings up to each place.
+    path: list[int] = []
+    best: list[np.ndarray | None] = []
+    steps: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def before(scores: np.ndarray, level: Level) -> np.ndarray:
+        """The score one place earlier in each row."""
+        shifted = np.empty_like(scores)
+        shifted[1:] = scores[:-1]
+        shifted[level.first] = level.base[level.first]
+        return shifted
+
+    def close() -> None:
+        """Add the last open node to the scores of its parent."""
+        node, inner = path.pop(), best.pop()
+        depth = len(path)
+        if not depth or depth >= len(levels):
+            return
+        level = levels[depth]
+        able, score = level.worth(labels[node])
+        if inner is not None:
+            below = levels[depth + 1]
+            score[below.filled] += able[below.filled] * (inner - below.base)[below.last]
+        # Scores lie above the base of their row, so the greatest so far never comes from another row.
+        old = level.base if best[-1] is None else best[-1]
+        score += before(old, level)
+        new = np.maximum.accumulate(np.maximum(old, score))
+        steps[node] = np.packbits(new == old).tobytes(), np.packbits(new == before(new, level)).tobytes()
+        best[-1] = new
+
+    for node, line in enumerate(lines):
+        depth = int(line.partition(" ")[0])
+        while len(path) > depth:
+            close()
+        if path:
+            children[path[-1]].append(node)
+        path.append(node)
+        best.append(None)
+    while path:
+        close()
+
+    pairs, todo = {}, [(0, 0, 0)]
     while todo:
-        a, b = todo.pop()
-        pairs[a] = b
-        if (a, b) in ordered:
-            todo += ordered[a, b]
+        a, b, depth = todo.pop()
+        pairs[a] = levels[depth].nodes[b]
+        if depth + 1 == len(levels):
             continue
-        rows, i, j = grids[a, b], len(children[a]), len(children2[b])
-        while i and j:
-            if rows[i][j] == rows[i - 1][j]:
+        below = levels[depth + 1]
+        start = below.starts[b]
+        i, j = len(children[a]) - 1, below.starts[b + 1] - 1
+        while i >= 0 and j >= start:
+            skip, back = steps[children[a][i]]
+            if skip[j >> 3] >> (7 - (j & 7)) & 1:
                 i -= 1
-            elif rows[i][j] == rows[i][j - 1]:
+            elif back[j >> 3] >> (7 - (j & 7)) & 1:
                 j -= 1
             else:
+                todo.append((children[a][i], j, depth + 1))
                 i, j = i - 1, j - 1
-                todo.append((children[a][i], children2[b][j]))
     return pairs
 
 

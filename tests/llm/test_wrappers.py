@@ -100,6 +100,14 @@ def test_many_unlike_siblings_are_matched_in_bounded_memory():
     assert len(pairs) == 4902 and peak < 100 << 20
 
 
+def test_long_lists_are_matched_like_short_ones():
+    """Entries with names of their own have partners on another page, however many there are."""
+    name = lambda i: str(i).translate(str.maketrans("0123456789", "abcdefghij"))
+    page = lambda kind, n: skeleton(parse_page("<body>" + "".join(f"<div class={kind}{name(i)}>x</div>" for i in range(n)) + "</body>"))[0]
+    for n in (50, 1500):
+        assert match_trees(page("x", n), page("y", n)) == {i: i for i in range(n + 2)}
+
+
 def test_pages_of_two_templates_and_names_of_their_own(spark):
     slug = lambda i: "abcdefghijklmnopqrst"[i] * 5
     kinds = (
