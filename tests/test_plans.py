@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from encore.operators import churn, customers, geography, products
+from encore.operators import assortment, churn, customers, geography, products
+from encore.plans import dedup
 from encore.sources import load_store
 
 
@@ -74,6 +75,20 @@ def test_sales_tables_are_read_once(report, store):
     assert len(_line_columns(plan)) <= 1
 
 
+LINE_REPORTS = {
+    "catalogue_abc_classes": assortment.track_revenue,
+}
+
+
+@pytest.mark.parametrize("name", sorted(LINE_REPORTS))
+def test_no_task_holds_too_many_lines(name, store, monkeypatch):
+    """Lines and their invoices are dealt out by the number of lines, not by the size they compress to."""
+    monkeypatch.setattr(dedup, "LINES_PER_TASK", 100)
+    plan = _plan(LINE_REPORTS[name](store), executed=True)
+    assert {int(n) for n in re.findall(r"hashpartitioning\(invoice_id#\d+L?, (\d+)\)", plan)} == {store.tasks}
+    assert store.tasks * 100 >= store.invoice_line.count() > 2000
+
+
 @pytest.mark.parametrize("report", [products.track_sales_rank, products.genre_artist_share_ranked])
 def test_ranked_reports_run_once(report, store):
     """The ranks and the result both come from stored rows, not from the sales tables."""
