@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from encore.operators import assortment, churn, customers, geography, products
+from encore.operators import assortment, churn, cube, customers, geography, products
 from encore.plans import dedup
 from encore.sources import load_store
 
@@ -89,6 +89,12 @@ def test_no_task_holds_too_many_lines(name, store, monkeypatch):
     assert store.tasks * 100 >= store.invoice_line.count() > 2000
 
 
+def test_buyers_are_told_apart_where_their_cells_are(store):
+    """The eight levels of a buyer's sales are summed in one task; only their totals move."""
+    plan = _plan(cube.sales_cube(store), executed=True)
+    assert "hashpartitioning(level" in plan and not re.search(r"hashpartitioning\(level[^)]*customer_id", plan)
+
+
 @pytest.mark.parametrize("report", [products.track_sales_rank, products.genre_artist_share_ranked])
 def test_ranked_reports_run_once(report, store):
     """The ranks and the result both come from stored rows, not from the sales tables."""
