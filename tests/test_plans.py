@@ -78,6 +78,7 @@ def test_sales_tables_are_read_once(report, store):
 LINE_REPORTS = {
     "catalogue_abc_classes": assortment.track_revenue,
     "media_type_sales": products.media_type_sales,
+    "co_purchase_pairs": products.co_purchase_pairs,
 }
 
 
