@@ -79,6 +79,7 @@ LINE_REPORTS = {
     "catalogue_abc_classes": assortment.track_revenue,
     "media_type_sales": products.media_type_sales,
     "co_purchase_pairs": products.co_purchase_pairs,
+    "multi_genre_customers": customers.multi_genre_customers,
 }
 
 
