@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from encore.operators import assortment, churn, cube, customers, geography, products
+from encore.operators import assortment, churn, cube, customers, estimates, geography, products
 from encore.plans import dedup
 from encore.sources import load_store
 
@@ -80,6 +80,7 @@ LINE_REPORTS = {
     "media_type_sales": products.media_type_sales,
     "co_purchase_pairs": products.co_purchase_pairs,
     "multi_genre_customers": customers.multi_genre_customers,
+    "approx_top_tracks": estimates.approx_top_tracks,
 }
 
 
