@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from encore.operators import assortment, churn, cube, customers, estimates, geography, products
+from encore.operators import assortment, churn, cube, customers, estimates, geography, products, quality
 from encore.plans import dedup
 from encore.sources import load_store
 
@@ -81,6 +81,7 @@ LINE_REPORTS = {
     "co_purchase_pairs": products.co_purchase_pairs,
     "multi_genre_customers": customers.multi_genre_customers,
     "approx_top_tracks": estimates.approx_top_tracks,
+    "invoice_total_reconciliation": quality.invoice_total_reconciliation,
 }
 
 
