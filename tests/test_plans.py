@@ -82,6 +82,7 @@ LINE_REPORTS = {
     "multi_genre_customers": customers.multi_genre_customers,
     "approx_top_tracks": estimates.approx_top_tracks,
     "invoice_total_reconciliation": quality.invoice_total_reconciliation,
+    "top_artists_by_country": products.top_artists_by_country,
 }
 
 
