@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from encore.operators import assortment, churn, cube, customers, estimates, geography, products, quality
+from encore.operators import assortment, churn, cube, customers, estimates, geography, products, quality, risk
 from encore.plans import dedup
 from encore.sources import load_store
 
@@ -83,6 +83,7 @@ LINE_REPORTS = {
     "approx_top_tracks": estimates.approx_top_tracks,
     "invoice_total_reconciliation": quality.invoice_total_reconciliation,
     "top_artists_by_country": products.top_artists_by_country,
+    "customer_risk_factors": risk.customer_risk_factors,
 }
 
 
