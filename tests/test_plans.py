@@ -84,6 +84,7 @@ LINE_REPORTS = {
     "invoice_total_reconciliation": quality.invoice_total_reconciliation,
     "top_artists_by_country": products.top_artists_by_country,
     "customer_risk_factors": risk.customer_risk_factors,
+    "customer_sales_totals": customers.customer_sales_totals,
 }
 
 
