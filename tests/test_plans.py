@@ -85,6 +85,7 @@ LINE_REPORTS = {
     "top_artists_by_country": products.top_artists_by_country,
     "customer_risk_factors": risk.customer_risk_factors,
     "customer_sales_totals": customers.customer_sales_totals,
+    "tracks_per_customer_by_country": geography.tracks_per_customer_by_country,
 }
 
 
