@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from encore.operators import assortment, churn, cube, customers, estimates, geography, products, quality, risk
+from encore.operators import assortment, churn, cube, customers, estimates, geography, markets, products, quality, risk
 from encore.plans import dedup
 from encore.sources import load_store
 
@@ -86,6 +86,7 @@ LINE_REPORTS = {
     "customer_risk_factors": risk.customer_risk_factors,
     "customer_sales_totals": customers.customer_sales_totals,
     "tracks_per_customer_by_country": geography.tracks_per_customer_by_country,
+    "market_taste_overlap": markets.taste_shares,
 }
 
 
