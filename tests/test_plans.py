@@ -87,6 +87,7 @@ LINE_REPORTS = {
     "customer_sales_totals": customers.customer_sales_totals,
     "tracks_per_customer_by_country": geography.tracks_per_customer_by_country,
     "market_taste_overlap": markets.taste_shares,
+    "customer_tenure_segments": customers.customer_tenure_segments,
 }
 
 
