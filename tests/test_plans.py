@@ -88,6 +88,7 @@ LINE_REPORTS = {
     "tracks_per_customer_by_country": geography.tracks_per_customer_by_country,
     "market_taste_overlap": markets.taste_shares,
     "customer_tenure_segments": customers.customer_tenure_segments,
+    "segment_comparison": customers.segment_comparison,
 }
 
 
