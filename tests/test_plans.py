@@ -89,6 +89,7 @@ LINE_REPORTS = {
     "market_taste_overlap": markets.taste_shares,
     "customer_tenure_segments": customers.customer_tenure_segments,
     "segment_comparison": customers.segment_comparison,
+    "country_purchase_profile": geography.country_purchase_profile,
 }
 
 
