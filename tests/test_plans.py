@@ -90,6 +90,7 @@ LINE_REPORTS = {
     "customer_tenure_segments": customers.customer_tenure_segments,
     "segment_comparison": customers.segment_comparison,
     "country_purchase_profile": geography.country_purchase_profile,
+    "customer_affinity": customers.customer_affinity,
 }
 
 
