@@ -91,6 +91,7 @@ LINE_REPORTS = {
     "segment_comparison": customers.segment_comparison,
     "country_purchase_profile": geography.country_purchase_profile,
     "customer_affinity": customers.customer_affinity,
+    "basket_size_distribution": customers.basket_size_distribution,
 }
 
 
