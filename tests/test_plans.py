@@ -92,6 +92,7 @@ LINE_REPORTS = {
     "country_purchase_profile": geography.country_purchase_profile,
     "customer_affinity": customers.customer_affinity,
     "basket_size_distribution": customers.basket_size_distribution,
+    "genre_revenue_by_year": products.genre_revenue_by_year,
 }
 
 
