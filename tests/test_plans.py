@@ -105,6 +105,13 @@ def test_no_task_holds_too_many_lines(name, store, monkeypatch):
     assert store.tasks * 100 >= store.invoice_line.count() > 2000
 
 
+@pytest.mark.parametrize("report", [customers.multi_genre_customers, estimates.approx_distinct_buyers_per_track])
+def test_no_task_tells_too_many_purchases_apart(report, store, monkeypatch):
+    monkeypatch.setattr(dedup, "LINES_PER_TASK", 100)
+    plan = _plan(report(store), executed=True)
+    assert re.findall(r"hashpartitioning\(customer_id#\d+L?, track_id#\d+L?, (\d+)\)", plan) == [str(store.tasks)]
+
+
 def test_buyers_are_told_apart_where_their_cells_are(store):
     """The eight levels of a buyer's sales are summed in one task; only their totals move."""
     plan = _plan(cube.sales_cube(store), executed=True)
